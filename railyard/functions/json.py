@@ -28,29 +28,39 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"v":'), text, F.lit("}"))
 
 
+def split_arrays(content: Column) -> Column:
+    """The texts of one or more JSON arrays written back to back."""
+    return F.split(content, ARRAY_BOUNDARY)
+
+
 def parse_record_array(text: Column) -> Column:
-    """A JSON array of objects as ``array<map<string,string>>``; NULL if it is not one.
+    """A JSON array of objects as ``array<map<string,string>>`` (NULL when the
+    text is not a JSON array; a null element stays a NULL entry).
 
     Values are kept as text: numbers as their digits, nested values as JSON,
     JSON null as a NULL entry (so a missing key and a null value differ).
     """
-    records = F.from_json(_wrapped(text), RECORDS_SCHEMA)["v"]
-    return F.when(~F.exists(records, lambda r: r.isNull()), records)
+    return F.from_json(_wrapped(text), RECORDS_SCHEMA)["v"]
 
 
 def parse_record_arrays(content: Column) -> Column:
-    """All records of one or more arrays written back to back, in order.
+    """Every array of a content text, parsed: ``array<array<map<string,string>>>``."""
+    return F.transform(split_arrays(content), parse_record_array)
 
-    NULL when the content is empty or any part is not an array of objects.
-    """
-    parts = F.split(content, ARRAY_BOUNDARY)
-    arrays = F.transform(parts, parse_record_array)
-    ok = (F.size(parts) > 0) & F.forall(arrays, lambda a: a.isNotNull())
+
+def records_if_valid(arrays: Column) -> Column:
+    """Flattened records of ``parse_record_arrays`` output, or NULL when the
+    content was empty or any part is not an array of objects."""
+    ok = (F.size(arrays) > 0) & F.forall(
+        arrays, lambda a: a.isNotNull() & ~F.exists(a, lambda r: r.isNull()))
     return F.when(ok, F.flatten(arrays))
 
 
 def parse_frame(payload: Column) -> Column:
-    """A feed frame as ``array<struct<header, body>>``; NULL unless it is a JSON
-    array of objects."""
-    messages = F.from_json(_wrapped(payload), FRAME_SCHEMA)["v"]
+    """A feed frame as ``array<struct<header, body>>`` (NULL when not a JSON array)."""
+    return F.from_json(_wrapped(payload), FRAME_SCHEMA)["v"]
+
+
+def messages_if_valid(messages: Column) -> Column:
+    """``parse_frame`` output, or NULL unless every element is an object."""
     return F.when(~F.exists(messages, lambda m: m.isNull()), messages)
