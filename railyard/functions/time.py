@@ -10,12 +10,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LONDON = "Europe/London"
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def utc_wall_time(ms: Column) -> Column:
     """Epoch milliseconds as a zone-less UTC timestamp (milliseconds kept)."""
-    return F.timestamp_add("MILLISECOND", ms.cast("long"), _EPOCH_NTZ)
+    return F.timestamp_add("MILLISECOND", ms.cast("long"), _epoch_ntz())
 
 
 def london_wall_time(ms: Column) -> Column:

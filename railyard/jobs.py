@@ -11,9 +11,16 @@ wrote, read back as a batch DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from railyard.operators import enrich, quality, raw, reports, staging
-from railyard.sources.tables import read_table
+from railyard.plans import loads, refresh
+from railyard.schema import MOVEMENT_FIELDS, text_movement_schema
+from railyard.session import new_work_dir
+from railyard.sources import feed, lake, topic
+from railyard.sources.tables import read_optional_table, read_table
+from railyard.streaming import jobs as streams
 
 
 def _movements(spark: SparkSession, folder: str) -> DataFrame:
@@ -138,7 +145,6 @@ def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_freshness(spark: SparkSession, folder: str, now=None) -> DataFrame:
-    from pyspark.sql import functions as F
     return quality.check_freshness(_movements(spark, folder), F.current_timestamp() if now is None else now)
 
 
@@ -163,3 +169,180 @@ def london_time(spark: SparkSession, folder: str) -> DataFrame:
 
 def lake_object_keys(spark: SparkSession, folder: str) -> DataFrame:
     return raw.lake_object_keys(_movements(spark, folder))
+
+
+# ------------------------------------------------------------------ feed
+
+def _frames(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "feed_frames")
+
+
+def explode_frames(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.explode_frames(_frames(spark, folder))
+
+
+def coerce_movements(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.coerce_movements(_frames(spark, folder))
+
+
+def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.quarantine_malformed(_frames(spark, folder))
+
+
+def feed_preview(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_preview(_frames(spark, folder))
+
+
+def movement_review(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.movement_review(_frames(spark, folder))
+
+
+def feed_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return feed.feed_progress(_frames(spark, folder))
+
+
+def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the ingest stream over the feed frames; return the published records."""
+    work = new_work_dir(spark, "feed_to_topic")
+    streams.feed_to_topic(streams.frame_stream(spark, folder), f"{work}/topic", f"{work}/rejects",
+                          f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/topic").select("frame_id", "position", "train_id", "key", "value")
+
+
+def relay_frames(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "relay_frames")
+    streams.relay_frames(streams.frame_stream(spark, folder), f"{work}/topic", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/topic").select("frame_id", "key", "value")
+
+
+def stream_raw_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_raw_to_lake")
+    streams.stream_raw_to_lake(streams.frame_stream(spark, folder), f"{work}/lake", f"{work}/checkpoint")
+    schema = T.StructType([T.StructField("frame_id", T.LongType()), T.StructField("position", T.IntegerType()),
+                           T.StructField("object_key", T.StringType()), *text_movement_schema().fields])
+    return spark.read.schema(schema).json(f"{work}/lake")
+
+
+def stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_to_table")
+    streams.stream_to_table(streams.frame_stream(spark, folder), f"{work}/table", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/table")
+
+
+# ------------------------------------------------------------------ lake
+
+def _lake(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "lake_files")
+
+
+def _manifest(spark: SparkSession, folder: str) -> DataFrame | None:
+    return read_optional_table(spark, folder, "load_manifest")
+
+
+def lake_scan(spark: SparkSession, folder: str) -> DataFrame:
+    return lake.lake_scan(_lake(spark, folder))
+
+
+def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    return lake.load_rejects(_lake(spark, folder))
+
+
+def cast_losses(spark: SparkSession, folder: str) -> DataFrame:
+    return lake.cast_losses(_lake(spark, folder))
+
+
+def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    return lake.pending_objects(_lake(spark, folder), _manifest(spark, folder)).select("path")
+
+
+def manifest_delta(spark: SparkSession, folder: str) -> DataFrame:
+    return lake.manifest_delta(_lake(spark, folder), _manifest(spark, folder))
+
+
+def operator_lake_scan(spark: SparkSession, folder: str, toc_id: int = 79) -> DataFrame:
+    return lake.load_rows(lake.operator_objects(_lake(spark, folder), toc_id))
+
+
+def lake_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    state = new_work_dir(spark, "lake_backfill")
+    rows = loads.backfill(spark, _lake(spark, folder), state)
+    return rows.select("path", "record_index", *MOVEMENT_FIELDS)
+
+
+def lake_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    state = new_work_dir(spark, "lake_incremental_load")
+    n = loads.load_objects(spark, _lake(spark, folder), state, initial_manifest=_manifest(spark, folder))
+    return loads.rows_of_load(spark, state, n).select("path", "record_index", *MOVEMENT_FIELDS)
+
+
+def lake_sync(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "lake_sync")
+    return loads.sync_objects(spark, _lake(spark, folder), f"{work}/lake", f"{work}/ledger",
+                              initial_ledger=_manifest(spark, folder))
+
+
+def load_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    return loads.load_inferred(spark, _lake(spark, folder), new_work_dir(spark, "load_inferred"))
+
+
+def stream_lake_load(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "stream_lake_load")
+    streams.stream_lake_load(streams.lake_object_stream(spark, folder), f"{work}/movements",
+                             f"{work}/rejects", f"{work}/checkpoint")
+    return spark.read.parquet(f"{work}/movements").select("path", "record_index", *MOVEMENT_FIELDS)
+
+
+def refresh_models(spark: SparkSession, folder: str) -> DataFrame:
+    return refresh.refresh(spark, folder, new_work_dir(spark, "refresh_models"))
+
+
+# ------------------------------------------------------------------ topic
+
+def _topic(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "movement_topic")
+
+
+def decode_records(spark: SparkSession, folder: str) -> DataFrame:
+    return topic.decode_records(_topic(spark, folder))
+
+
+def encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    return topic.encode_movements(_movements(spark, folder))
+
+
+def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
+    return topic.delivery_report(_topic(spark, folder))
+
+
+def lake_last_write(spark: SparkSession, folder: str) -> DataFrame:
+    return topic.lake_last_write(_topic(spark, folder))
+
+
+def topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    work = new_work_dir(spark, "topic_to_lake")
+    streams.topic_to_lake(streams.topic_stream(spark, folder), f"{work}/lake", f"{work}/checkpoint")
+    return streams.read_json_lake(spark, f"{work}/lake")
+
+
+def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the topic-to-lake stream, stop, and run it again from its checkpoint;
+    return what both runs wrote."""
+    work = new_work_dir(spark, "stream_resume")
+    for _ in range(2):
+        streams.topic_to_lake(streams.topic_stream(spark, folder, max_files_per_trigger=1),
+                              f"{work}/lake", f"{work}/checkpoint")
+    return streams.read_json_lake(spark, f"{work}/lake").select("partition", "offset", "object_key")
+
+
+def topic_tail_from_latest(spark: SparkSession, folder: str, partition: int = 0) -> DataFrame:
+    """An early consumer assigned to one partition that attached halfway through
+    the topic's produce times: it lands only records after the latest offset
+    of that moment."""
+    records = _topic(spark, folder)
+    part = records.filter(F.col("partition") == partition)
+    bounds = part.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    if bounds["lo"] is None:
+        return streams.tail_partition(records, partition, -1)
+    attached_at = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
+    start = part.filter(F.col("timestamp") <= F.lit(attached_at)).agg(F.max("offset")).first()[0]
+    return streams.tail_partition(records, partition, -1 if start is None else int(start))
