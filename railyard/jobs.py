@@ -19,7 +19,7 @@ from railyard.plans import loads, refresh
 from railyard.schema import MOVEMENT_FIELDS, text_movement_schema
 from railyard.session import new_work_dir
 from railyard.sources import feed, lake, topic
-from railyard.sources.tables import read_optional_table, read_table
+from railyard.sources.tables import read_optional_table, read_parse_input, read_table
 from railyard.streaming import jobs as streams
 
 
@@ -174,7 +174,7 @@ def lake_object_keys(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ feed
 
 def _frames(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "feed_frames")
+    return read_parse_input(spark, folder, "feed_frames")
 
 
 def explode_frames(spark: SparkSession, folder: str) -> DataFrame:
@@ -232,7 +232,7 @@ def stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ lake
 
 def _lake(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "lake_files")
+    return read_parse_input(spark, folder, "lake_files")
 
 
 def _manifest(spark: SparkSession, folder: str) -> DataFrame | None:
@@ -299,7 +299,7 @@ def refresh_models(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ topic
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "movement_topic")
+    return read_parse_input(spark, folder, "movement_topic")
 
 
 def decode_records(spark: SparkSession, folder: str) -> DataFrame:
@@ -307,7 +307,7 @@ def decode_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:
-    return topic.encode_movements(_movements(spark, folder))
+    return topic.encode_movements(read_parse_input(spark, folder, "movements"))
 
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,12 @@
 """Enrichment: the ``dim_movements`` fact table and the lookup diagnostics.
 
-The three lookups are small, fixed reference tables.  Each is broadcast only
-after a bounded row count proves it small; a lookup that grows past the bound
-is joined with an ordinary shuffle join instead, so the plan never ships an
-unbounded table to every executor.
+The three lookups are small reference tables.  They are joined with plain
+left joins: the planner broadcasts a side whose estimated size is below
+``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks
+with the measured size), and falls back to a sort-merge join when a lookup
+grows past it, so an unbounded table is never shipped to every executor.
+``broadcast_if_small`` forces a broadcast after a bounded row count, for
+sessions that disable automatic broadcasts.
 """
 
 from __future__ import annotations
@@ -44,7 +47,9 @@ class Lookups:
 
     @classmethod
     def stage(cls, toc: DataFrame, rail_loc_code: DataFrame, ukrail_locations: DataFrame,
-              one_row_per_code: bool = False, max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> "Lookups":
+              one_row_per_code: bool = False, max_broadcast_rows: int | None = None) -> "Lookups":
+        """Stage the three lookups; with ``max_broadcast_rows`` each is
+        broadcast when a bounded count shows at most that many rows."""
         locations = stg_rail_loc_code(rail_loc_code).select(
             F.col("stannox").alias("code"), "description").filter(F.col("code").isNotNull())
         operators = stg_toc(toc).select(
@@ -55,11 +60,11 @@ class Lookups:
             locations = _one_row_per_code(locations)
             operators = _one_row_per_code(operators)
             coordinates = _one_row_per_code(coordinates)
-        return cls(
-            locations=broadcast_if_small(locations, max_broadcast_rows),
-            operators=broadcast_if_small(operators, max_broadcast_rows),
-            coordinates=broadcast_if_small(coordinates, max_broadcast_rows),
-        )
+        if max_broadcast_rows is not None:
+            locations = broadcast_if_small(locations, max_broadcast_rows)
+            operators = broadcast_if_small(operators, max_broadcast_rows)
+            coordinates = broadcast_if_small(coordinates, max_broadcast_rows)
+        return cls(locations=locations, operators=operators, coordinates=coordinates)
 
 
 def _one_row_per_code(df: DataFrame) -> DataFrame:

@@ -29,6 +29,26 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan of few, large row groups over every core before CPU-heavy
+    parsing.
+
+    Large inputs already arrive as many splits and are returned unchanged;
+    only a scan with fewer partitions than the cluster's default parallelism
+    is redistributed round-robin.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
+
+
+def read_parse_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Read a table of raw texts or bytes (frames, lake objects, topic
+    records) whose rows are parsed one by one."""
+    return spread(read_table(spark, folder, name))
+
+
 def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
     """Read table ``name`` if it exists, else None (a missing manifest is empty)."""
     try:
