@@ -220,13 +220,13 @@ def stream_raw_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     streams.stream_raw_to_lake(streams.frame_stream(spark, folder), f"{work}/lake", f"{work}/checkpoint")
     schema = T.StructType([T.StructField("frame_id", T.LongType()), T.StructField("position", T.IntegerType()),
                            T.StructField("object_key", T.StringType()), *text_movement_schema().fields])
-    return spark.read.schema(schema).json(f"{work}/lake")
+    return spark.read.schema(schema).json(f"{work}/lake").select(*[f.name for f in schema.fields])
 
 
 def stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "stream_to_table")
     streams.stream_to_table(streams.frame_stream(spark, folder), f"{work}/table", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/table")
+    return spark.read.parquet(f"{work}/table").drop("batch")
 
 
 # ------------------------------------------------------------------ lake
