@@ -129,6 +129,14 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return reports.preview_rows(_dim(spark, folder), n=2)
 
 
+def late_minutes_by_operator(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.late_minutes_by_operator(_dim(spark, folder))
+
+
+def operator_location_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.operator_location_hotspots(_dim(spark, folder), min_movements=20, k=3)
+
+
 # ------------------------------------------------------------------ quality
 
 

@@ -111,3 +111,29 @@ def record_count(dim: DataFrame) -> DataFrame:
 def preview_rows(dim: DataFrame, n: int = 2) -> DataFrame:
     """A few rows of the enriched table (which rows is not defined)."""
     return dim.limit(n)
+
+
+def late_minutes_by_operator(dim: DataFrame) -> DataFrame:
+    """Per operator, its movements exactly 'LATE' and their mean and greatest
+    minutes behind schedule (``timetable_variation``; NULL minutes are left out)."""
+    late = dim.filter(F.col(STATUS) == "LATE")
+    return late.groupBy(COMPANY).agg(
+        F.count(F.lit(1)).alias("late_movements"),
+        F.avg("timetable_variation").alias("mean_minutes_late"),
+        F.max("timetable_variation").alias("max_minutes_late"))
+
+
+def operator_location_hotspots(dim: DataFrame, min_movements: int = 20, k: int = 3) -> DataFrame:
+    """Per operator, the ``k`` named locations with the highest late share among
+    those with at least ``min_movements`` movements (ties by location name).
+
+    The ranking window runs over one row per operator and location, after a
+    partially aggregated ``groupBy``, so a dominant operator costs no more.
+    """
+    named = dim.filter(F.col("loc").isNotNull())
+    per_loc = named.groupBy(COMPANY, "loc").agg(
+        F.count(F.lit(1)).alias("movements"),
+        (F.count_if(F.col(STATUS) == "LATE") / F.count(F.lit(1))).alias("late_share"))
+    busy = per_loc.filter(F.col("movements") >= min_movements)
+    rank = F.row_number().over(Window.partitionBy(COMPANY).orderBy(F.col("late_share").desc(), F.col("loc").asc()))
+    return busy.withColumn("position", rank.cast("int")).filter(F.col("position") <= k)
