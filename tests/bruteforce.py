@@ -181,3 +181,23 @@ def decode(value):
 def london_stamp(ms):
     t = dt.datetime.fromtimestamp(ms // 1000, tz=dt.timezone.utc).astimezone(LONDON)
     return t.strftime("%Y%m%d-%H%M%S")
+
+
+def preview_line(msg_type, body):
+    """The console summary line of one message, or None when it has none."""
+    if body is None or body.get("train_id") is None or msg_type not in LABELS:
+        return None
+    t = body["train_id"]
+    raw = body.get("actual_timestamp", 0)
+    ms = raw if isinstance(raw, int) else parse_int(raw, True)
+    if ms is None:
+        return None
+    when = dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc).astimezone(LONDON)
+    text = lambda k: "" if body.get(k) is None else body[k]
+    return "{} ({} {}) {:<13s} {:<2s} {:<6s} {:<3s} {} {}".format(
+        t, t[2:6], t[6:7], LABELS[msg_type], text("toc_id"), "@" + text("loc_stanox"),
+        text("platform"), when, text("variation_status"))
+
+
+def london_naive(ms):
+    return dt.datetime.fromtimestamp(ms / 1000, tz=dt.timezone.utc).astimezone(LONDON).replace(tzinfo=None)

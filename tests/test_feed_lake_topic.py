@@ -166,3 +166,69 @@ def test_feed_to_topic_records_decode_to_coerced_rows(spark, folder, feed_expect
         d = bf.decode(bytes(r.value))
         got.append((r.frame_id, r.position, *[d[k] for k in MOVEMENT_FIELDS]))
     assert_same_rows(got, accepted, "feed_to_topic")
+
+
+def test_feed_preview_lines(spark, folder, feed_expected):
+    exploded, _, _ = feed_expected
+    expected = []
+    for frame_id, pos, msg_type, _, body in exploded:
+        line = bf.preview_line(msg_type, body)
+        if line is not None:
+            expected.append((frame_id, pos, line))
+    assert_same_rows(rows(jobs.feed_preview(spark, folder)), expected, "feed_preview")
+
+
+def test_movement_review(spark, folder, feed_expected):
+    exploded, _, _ = feed_expected
+    expected = []
+    for frame_id, pos, msg_type, _, body in exploded:
+        if msg_type != "0003":
+            continue
+        b = body or {}
+        ms = bf.parse_int(b.get("actual_timestamp"), True)
+        expected.append((frame_id, pos, msg_type, b.get("event_type"), b.get("toc_id"), b.get("variation_status"),
+                         None if ms is None else bf.london_naive(ms)))
+    assert_same_rows(rows(jobs.movement_review(spark, folder)), expected, "movement_review")
+
+
+def test_stream_raw_to_lake(spark, folder, feed_expected):
+    exploded, _, _ = feed_expected
+    expected = []
+    for frame_id, pos, msg_type, _, body in exploded:
+        if msg_type != "0003":
+            continue
+        b = body or {}
+        ms = bf.parse_int(b.get("actual_timestamp"), False)
+        if ms is None:
+            continue
+        key = f"train_mov/{bf.london_stamp(ms)}-{b.get('toc_id') or ''}.json"
+        expected.append((frame_id, pos, key, *[b.get(k) for k in MOVEMENT_FIELDS]))
+    assert_same_rows(rows(jobs.stream_raw_to_lake(spark, folder)), expected, "stream_raw_to_lake")
+
+
+def test_stream_to_table(spark, folder, feed_expected):
+    exploded, _, _ = feed_expected
+    text_kept = {"gbtt_timestamp", "original_loc_stanox", "original_loc_timestamp"}
+    expected = []
+    for frame_id, pos, msg_type, _, body in exploded:
+        if msg_type != "0003":
+            continue
+        b = body or {}
+        out = []
+        for k in MOVEMENT_FIELDS:
+            v = b.get(k)
+            v = None if v == "" else v
+            if k not in text_kept and (bf.COERCION[k] != "text" or k == "route"):
+                v = bf.parse_int(v, True)
+            out.append(v)
+        expected.append((frame_id, pos, *out))
+    assert_same_rows(rows(jobs.stream_to_table(spark, folder)), expected, "stream_to_table")
+
+
+def test_operator_scan_and_incremental_load(spark, folder, lake_expected):
+    objects, scanned, _ = lake_expected
+    mine = [bf.clean(r) for r in scanned if r[0].startswith("train_mov/79/")]
+    assert_same_rows(rows(jobs.operator_lake_scan(spark, folder)), mine, "operator_lake_scan")
+    seen = {r.name for r in spark.read.parquet(f"{folder}/load_manifest.parquet").collect()}
+    pending = [bf.clean(r) for r in scanned if r[0] not in seen]
+    assert_same_rows(rows(jobs.lake_incremental_load(spark, folder)), pending, "lake_incremental_load")
