@@ -348,9 +348,10 @@ def topic_tail_from_latest(spark: SparkSession, folder: str, partition: int = 0)
     of that moment."""
     records = _topic(spark, folder)
     part = records.filter(F.col("partition") == partition)
-    bounds = part.agg(F.min("timestamp").alias("lo"), F.max("timestamp").alias("hi")).first()
+    millis = F.unix_millis(F.col("timestamp"))
+    bounds = part.agg(F.min(millis).alias("lo"), F.max(millis).alias("hi")).first()
     if bounds["lo"] is None:
         return streams.tail_partition(records, partition, -1)
-    attached_at = bounds["lo"] + (bounds["hi"] - bounds["lo"]) / 2
-    start = part.filter(F.col("timestamp") <= F.lit(attached_at)).agg(F.max("offset")).first()[0]
+    attached_at = (bounds["lo"] + bounds["hi"]) // 2
+    start = part.filter(millis <= F.lit(attached_at)).agg(F.max("offset")).first()[0]
     return streams.tail_partition(records, partition, -1 if start is None else int(start))
