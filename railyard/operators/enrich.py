@@ -80,24 +80,25 @@ def enrich(typed: DataFrame, lookups: Lookups) -> DataFrame:
     Duplicate lookup codes multiply rows, unmatched rows keep NULLs.  The
     ``<> 0`` guards sit in the join conditions, so guarded rows survive.
     """
-    original = lookups.locations.select(F.col("code").alias("_orig_code"), F.col("description").alias("original_loc"))
-    location = lookups.locations.select(F.col("code").alias("_loc_code"), F.col("description").alias("loc"))
-    operator = lookups.operators.select(F.col("code").alias("_toc_code"), F.col("company_name").alias("_company"))
-    coords = lookups.coordinates.select(F.col("code").alias("_coord_code"), "latitude", "longitude")
+    original = lookups.locations.alias("orig")
+    location = lookups.locations.alias("loc")
+    operator = lookups.operators.alias("op")
+    coords = lookups.coordinates.alias("coord")
+    t = typed.alias("t")
     joined = (
-        typed
-        .join(original, (F.col("original_loc_stanox") == F.col("_orig_code")) & (F.col("original_loc_stanox") != 0), "left")
-        .join(location, F.col("loc_stanox") == F.col("_loc_code"), "left")
-        .join(operator, (F.col("toc_id") == F.col("_toc_code")) & (F.col("toc_id") != 0), "left")
-        .join(coords, F.col("loc_stanox") == F.col("_coord_code"), "left")
+        t
+        .join(original, (F.col("t.original_loc_stanox") == F.col("orig.code")) & (F.col("t.original_loc_stanox") != 0), "left")
+        .join(location, F.col("t.loc_stanox") == F.col("loc.code"), "left")
+        .join(operator, (F.col("t.toc_id") == F.col("op.code")) & (F.col("t.toc_id") != 0), "left")
+        .join(coords, F.col("t.loc_stanox") == F.col("coord.code"), "left")
     )
     return joined.select(
-        *MOVEMENT_FIELDS,
-        "original_loc",
-        "loc",
-        F.coalesce(F.col("_company"), F.lit(UNMAPPED_COMPANY)).alias("company_name"),
-        "latitude",
-        "longitude",
+        *[F.col(f"t.{c}") for c in MOVEMENT_FIELDS],
+        F.col("orig.description").alias("original_loc"),
+        F.col("loc.description").alias("loc"),
+        F.coalesce(F.col("op.company_name"), F.lit(UNMAPPED_COMPANY)).alias("company_name"),
+        F.col("coord.latitude").alias("latitude"),
+        F.col("coord.longitude").alias("longitude"),
     )
 
 
