@@ -137,6 +137,10 @@ def operator_location_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return reports.operator_location_hotspots(_dim(spark, folder), min_movements=20, k=3)
 
 
+def punctuality_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.punctuality_by_hour(_dim(spark, folder))
+
+
 # ------------------------------------------------------------------ quality
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.functions.time import utc_date, utc_day_label
+from railyard.functions.time import london_wall_time, utc_date, utc_day_label
 
 STATUS = "variation_status"
 COMPANY = "company_name"
@@ -137,3 +137,18 @@ def operator_location_hotspots(dim: DataFrame, min_movements: int = 20, k: int =
     busy = per_loc.filter(F.col("movements") >= min_movements)
     rank = F.row_number().over(Window.partitionBy(COMPANY).orderBy(F.col("late_share").desc(), F.col("loc").asc()))
     return busy.withColumn("position", rank.cast("int")).filter(F.col("position") <= k)
+
+
+def punctuality_by_hour(dim: DataFrame) -> DataFrame:
+    """Per London hour of day of the event time, the movements and the shares
+    that are late, early, on time and off route (NULL statuses count in the
+    total only); rows without an event time are left out."""
+    hour = F.hour(london_wall_time(F.unix_millis(F.col("actual_timestamp"))))
+    timed = dim.filter(F.col("actual_timestamp").isNotNull()).withColumn("hour", hour.cast("int"))
+    total = F.count(F.lit(1))
+    return timed.groupBy("hour").agg(
+        total.alias("movements"),
+        (F.count_if(F.col(STATUS) == "LATE") / total).alias("late_share"),
+        (F.count_if(F.col(STATUS) == "EARLY") / total).alias("early_share"),
+        (F.count_if(F.col(STATUS) == "ON TIME") / total).alias("on_time_share"),
+        (F.count_if(F.col(STATUS) == "OFF ROUTE") / total).alias("off_route_share"))
