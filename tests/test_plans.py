@@ -42,3 +42,24 @@ def test_reports_aggregate_before_any_window(spark):
     plan = plan_of(jobs.companies_by_total(spark, data_dir("sf0.01")))
     first_window = plan.index("Window")
     assert "HashAggregate" in plan[first_window:]
+
+
+def test_hot_key_is_cut_before_the_shuffle(spark):
+    from pyspark.sql import functions as F
+    from railyard.operators import staging
+    from railyard.schema import raw_movement_schema
+    names = [f.name for f in raw_movement_schema().fields]
+    # Made-up movements: 9,000 rows, a third of them reports of one train and planned time.
+    base = spark.range(9000).select(
+        F.when(F.col("id") % 3 == 0, F.lit("HOT0000000")).otherwise(F.format_string("T%09d", F.col("id"))).alias("train_id"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).otherwise(F.col("id")).cast("long").alias("planned_timestamp"),
+        (F.lit(1_700_000_000_000) - F.col("id")).alias("actual_timestamp"))
+    rows = base.select(*[F.col(n) if n in base.columns else F.lit(None).cast(f.dataType).alias(n)
+                         for n, f in zip(names, raw_movement_schema().fields)]).repartition(8)
+    staged = staging.dedup_movements(rows)
+    hot = staged.filter(F.col("train_id") == "HOT0000000").collect()
+    assert len(hot) == 1 and hot[0].actual_timestamp == 1_700_000_000_000 - 8997
+    assert staged.count() == 6001
+    plan = plan_of(staged)
+    exchange = plan.index("Exchange")
+    assert "WindowGroupLimit" in plan[exchange:]  # the partial limit sits below the shuffle
