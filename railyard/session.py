@@ -18,6 +18,9 @@ _CHECKPOINT_KEY = "spark.checkpoint.dir"
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session."""
+    root = spark.conf.get(_CHECKPOINT_KEY, None)
+    if root:
+        return root.rstrip("/")
     sc = spark.sparkContext
     root = sc.getConf().get(_CHECKPOINT_KEY, None) or sc.getCheckpointDir()
     if root:

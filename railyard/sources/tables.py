@@ -37,8 +37,13 @@ def spread(df: DataFrame) -> DataFrame:
     only a scan with fewer partitions than the cluster's default parallelism
     is redistributed round-robin.
     """
-    parallelism = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < parallelism:
+    try:
+        parallelism = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
+        return df
+    if partitions < parallelism:
         return df.repartition(parallelism)
     return df
 
