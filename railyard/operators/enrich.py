@@ -1,6 +1,6 @@
 """Enrichment: the ``dim_movements`` fact table and the lookup diagnostics.
 
-The three lookups are small reference tables.  They are joined with plain
+The three lookups are small, slowly changing tables.  They are joined with plain
 left joins: the planner broadcasts a side whose estimated size is below
 ``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks
 with the measured size), and falls back to a sort-merge join when a lookup
