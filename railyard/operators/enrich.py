@@ -1,12 +1,12 @@
 """Enrichment: the ``dim_movements`` fact table and the lookup diagnostics.
 
-The three lookups are small, slowly changing tables.  They are joined with plain
-left joins: the planner broadcasts a side whose estimated size is below
-``spark.sql.autoBroadcastJoinThreshold`` (and adaptive execution re-checks
-with the measured size), and falls back to a sort-merge join when a lookup
-grows past it, so an unbounded table is never shipped to every executor.
-``broadcast_if_small`` forces a broadcast after a bounded row count, for
-sessions that disable automatic broadcasts.
+The three lookups are small, slowly changing tables of a few short text
+columns.  Before each run one bounded counting job (at most ``max_rows + 1``
+rows read per lookup) proves how many rows each has; a lookup within the
+bound is broadcast, one beyond it is left to the planner, which then joins it
+with a sort-merge join unless its estimated size is under
+``spark.sql.autoBroadcastJoinThreshold``.  An unbounded table is never
+shipped to every executor.
 """
 
 from __future__ import annotations
@@ -32,9 +32,18 @@ BROADCAST_MAX_ROWS = 1_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast when a bounded count shows at most ``max_rows``
     rows; otherwise leave the join strategy to the optimizer."""
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    return broadcast_all_if_small([df], max_rows)[0]
+
+
+def broadcast_all_if_small(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
+    """``broadcast_if_small`` for several tables with one bounded counting job:
+    each table contributes at most ``max_rows + 1`` rows to the count."""
+    tagged = None
+    for i, df in enumerate(frames):
+        part = df.limit(max_rows + 1).select(F.lit(i).alias("_table"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    counts = {r["_table"]: r["n"] for r in tagged.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(frames)]
 
 
 @dataclass(frozen=True)
@@ -47,9 +56,10 @@ class Lookups:
 
     @classmethod
     def stage(cls, toc: DataFrame, rail_loc_code: DataFrame, ukrail_locations: DataFrame,
-              one_row_per_code: bool = False, max_broadcast_rows: int | None = None) -> "Lookups":
-        """Stage the three lookups; with ``max_broadcast_rows`` each is
-        broadcast when a bounded count shows at most that many rows."""
+              one_row_per_code: bool = False, max_broadcast_rows: int | None = BROADCAST_MAX_ROWS) -> "Lookups":
+        """Stage the three lookups; each is broadcast when a bounded count shows
+        at most ``max_broadcast_rows`` rows (``None`` leaves every lookup to
+        the planner's own size estimate)."""
         locations = stg_rail_loc_code(rail_loc_code).select(
             F.col("stannox").alias("code"), "description").filter(F.col("code").isNotNull())
         operators = stg_toc(toc).select(
@@ -61,9 +71,8 @@ class Lookups:
             operators = _one_row_per_code(operators)
             coordinates = _one_row_per_code(coordinates)
         if max_broadcast_rows is not None:
-            locations = broadcast_if_small(locations, max_broadcast_rows)
-            operators = broadcast_if_small(operators, max_broadcast_rows)
-            coordinates = broadcast_if_small(coordinates, max_broadcast_rows)
+            locations, operators, coordinates = broadcast_all_if_small(
+                [locations, operators, coordinates], max_broadcast_rows)
         return cls(locations=locations, operators=operators, coordinates=coordinates)
 
 
