@@ -44,31 +44,38 @@ def _dim(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stg_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """One report per train and planned time (the earliest actual time wins), with its surrogate key."""
     return staging.stg_movements(_movements(spark, folder))
 
 
 def typed_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged movements with epoch times as UTC timestamps and text flags as booleans."""
     return staging.typed_movements(_movements(spark, folder))
 
 
 def dim_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched fact table: typed movements with location names, operator name and coordinates."""
     return _dim(spark, folder)
 
 
 def dim_movements_unique_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table with each lookup first cut to one row per code, so no movement is multiplied."""
     return enrich.dim_movements(_movements(spark, folder), _lookups(spark, folder, one_row_per_code=True))
 
 
 def stg_rail_loc_code(spark: SparkSession, folder: str) -> DataFrame:
+    """The location lookup with its code as an integer (bad codes NULL, rows kept)."""
     return staging.stg_rail_loc_code(read_table(spark, folder, "rail_loc_code"))
 
 
 def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of staged movements that a lookup cannot match, with how many rows carry them."""
     staged = staging.dedup_movements(_movements(spark, folder))
     return enrich.unmatched_codes(staged, _lookups(spark, folder))
 
 
 def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Lookup codes held by more than one row, which multiply enriched movements."""
     return enrich.lookup_key_conflicts(
         read_table(spark, folder, "toc"), read_table(spark, folder, "rail_loc_code"),
         read_table(spark, folder, "ukrail_locations"))
@@ -78,66 +85,82 @@ def lookup_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Each operator's share of enriched movements per status (early, late, on time, off route)."""
     return reports.daily_delays(_dim(spark, folder))
 
 
 def daily_delays_by_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The operator shares per status for each UTC event date."""
     return reports.daily_delays_by_date(_dim(spark, folder))
 
 
 def partition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per operator and status and per operator, behind the operator shares."""
     return reports.partition_counts(_dim(spark, folder))
 
 
 def status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched movements per status, as the dashboard's status chart shows."""
     return reports.status_counts(_dim(spark, folder))
 
 
 def company_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Enriched movements per operator and status, behind the stacked bar chart."""
     return reports.company_status_counts(_dim(spark, folder))
 
 
 def status_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each status's count and share of all movements with a status, behind the pie chart."""
     return reports.status_share(_dim(spark, folder))
 
 
 def sorted_status_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Status counts in the order the dashboard lists them."""
     return reports.sorted_status_counts(_dim(spark, folder))
 
 
 def companies_by_total(spark: SparkSession, folder: str) -> DataFrame:
+    """Operator and status counts ranked by operator total, as the stacked bar chart orders them."""
     return reports.companies_by_total(_dim(spark, folder))
 
 
 def late_operators(spark: SparkSession, folder: str) -> DataFrame:
+    """Operators with more than half of their enriched movements late."""
     return reports.late_operators(_dim(spark, folder), threshold=0.5)
 
 
 def top_late_operators(spark: SparkSession, folder: str) -> DataFrame:
+    """The five operators with the highest share of late movements."""
     return reports.top_late_operators(_dim(spark, folder), k=5)
 
 
 def reporting_period(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last planned time covered, with day labels for the dashboard header."""
     return reports.reporting_period(_dim(spark, folder))
 
 
 def record_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Total enriched movement records."""
     return reports.record_count(_dim(spark, folder))
 
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A two-row preview of the enriched table."""
     return reports.preview_rows(_dim(spark, folder), n=2)
 
 
 def late_minutes_by_operator(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operator, its late movements and their mean and greatest minutes late."""
     return reports.late_minutes_by_operator(_dim(spark, folder))
 
 
 def operator_location_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operator, the busy locations with the highest late share."""
     return reports.operator_location_hotspots(_dim(spark, folder), min_movements=20, k=3)
 
 
 def punctuality_by_hour(spark: SparkSession, folder: str) -> DataFrame:
+    """Movements and status shares per London hour of day."""
     return reports.punctuality_by_hour(_dim(spark, folder))
 
 
@@ -145,18 +168,23 @@ def punctuality_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """Staged movements whose event type or status is NULL."""
     return quality.check_not_null(staging.stg_movements(_movements(spark, folder)))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Event types and statuses outside the accepted values, with counts."""
     return quality.check_accepted_values(staging.dedup_movements(_movements(spark, folder)))
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The four staged-movement checks in one pass: failing rows, values, pass or fail."""
     return quality.data_quality_report(staging.dedup_movements(_movements(spark, folder)))
 
 
 def check_freshness(spark: SparkSession, folder: str, now=None) -> DataFrame:
+    """Has anything been loaded into the raw table in the six hours before
+    ``now`` (the current time unless given)?"""
     return quality.check_freshness(_movements(spark, folder), F.current_timestamp() if now is None else now)
 
 
@@ -164,22 +192,27 @@ def check_freshness(spark: SparkSession, folder: str, now=None) -> DataFrame:
 
 
 def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The surrogate key of every train and planned-time pair."""
     return raw.surrogate_keys(_movements(spark, folder))
 
 
 def duplicate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and planned-time keys reported more than once, with their rows and event times."""
     return raw.duplicate_keys(_movements(spark, folder))
 
 
 def train_id_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Reporting headcode and the character after it, per train identity."""
     return raw.train_id_parts(_movements(spark, folder))
 
 
 def london_time(spark: SparkSession, folder: str) -> DataFrame:
+    """London wall-clock time, UTC offset and date parts of every event time."""
     return raw.london_time(_movements(spark, folder))
 
 
 def lake_object_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake object name of every operator and event time."""
     return raw.lake_object_keys(_movements(spark, folder))
 
 
@@ -190,26 +223,32 @@ def _frames(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def explode_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per message of every parseable feed frame, with its type, label and body."""
     return feed.explode_frames(_frames(spark, folder))
 
 
 def coerce_movements(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed movement records from the feed, coerced as the ingest does."""
     return feed.coerce_movements(_frames(spark, folder))
 
 
 def quarantine_malformed(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed frames and movement messages the ingest rejects, with the reason."""
     return feed.quarantine_malformed(_frames(spark, folder))
 
 
 def feed_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """The console summary line of every feed message that names a train."""
     return feed.feed_preview(_frames(spark, folder))
 
 
 def movement_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Review columns of each movement message, event time in London wall-clock time."""
     return feed.movement_review(_frames(spark, folder))
 
 
 def feed_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages per type, movements accepted and rejected, and unparseable frames."""
     return feed.feed_progress(_frames(spark, folder))
 
 
@@ -222,12 +261,14 @@ def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relay_frames(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream every feed frame unchanged as an unkeyed topic record; return what was published."""
     work = new_work_dir(spark, "relay_frames")
     streams.relay_frames(streams.frame_stream(spark, folder), f"{work}/topic", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/topic").select("frame_id", "key", "value")
 
 
 def stream_raw_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream uncoerced movement bodies into flat JSON Lines lake files; return what was written."""
     work = new_work_dir(spark, "stream_raw_to_lake")
     streams.stream_raw_to_lake(streams.frame_stream(spark, folder), f"{work}/lake", f"{work}/checkpoint")
     schema = T.StructType([T.StructField("frame_id", T.LongType()), T.StructField("position", T.IntegerType()),
@@ -236,6 +277,7 @@ def stream_raw_to_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream movement messages into a table, blanks NULL and numbers cast; return the table."""
     work = new_work_dir(spark, "stream_to_table")
     streams.stream_to_table(streams.frame_stream(spark, folder), f"{work}/table", f"{work}/checkpoint")
     return spark.read.parquet(f"{work}/table").drop("batch")
@@ -252,52 +294,63 @@ def _manifest(spark: SparkSession, folder: str) -> DataFrame | None:
 
 
 def lake_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lake object's records as text, legacy back-to-back arrays included."""
     return lake.lake_scan(_lake(spark, folder))
 
 
 def load_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake objects the loader cannot use, with the reason."""
     return lake.load_rejects(_lake(spark, folder))
 
 
 def cast_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per integer column, lake values the loader's casts would turn into NULL."""
     return lake.cast_losses(_lake(spark, folder))
 
 
 def pending_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake objects the next load must process."""
     return lake.pending_objects(_lake(spark, folder), _manifest(spark, folder)).select("path")
 
 
 def manifest_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """Names new in the lake listing and names only in the manifest."""
     return lake.manifest_delta(_lake(spark, folder), _manifest(spark, folder))
 
 
 def operator_lake_scan(spark: SparkSession, folder: str, toc_id: int = 79) -> DataFrame:
+    """Cleaned records of one operator's lake folder only."""
     return lake.load_rows(lake.operator_objects(_lake(spark, folder), toc_id))
 
 
 def lake_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the raw table from every lake object; return the rows loaded."""
     state = new_work_dir(spark, "lake_backfill")
     rows = loads.backfill(spark, _lake(spark, folder), state)
     return rows.select("path", "record_index", *MOVEMENT_FIELDS)
 
 
 def lake_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the lake objects not yet in the manifest; return the rows appended."""
     state = new_work_dir(spark, "lake_incremental_load")
     n = loads.load_objects(spark, _lake(spark, folder), state, initial_manifest=_manifest(spark, folder))
     return loads.rows_of_load(spark, state, n).select("path", "record_index", *MOVEMENT_FIELDS)
 
 
 def lake_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """Copy staged JSON objects the ledger has not seen into the lake; return the copies."""
     work = new_work_dir(spark, "lake_sync")
     return loads.sync_objects(spark, _lake(spark, folder), f"{work}/lake", f"{work}/ledger",
                               initial_ledger=_manifest(spark, folder))
 
 
 def load_inferred(spark: SparkSession, folder: str) -> DataFrame:
+    """Lake objects loaded with JSON-inferred types and no cleaning."""
     return loads.load_inferred(spark, _lake(spark, folder), new_work_dir(spark, "load_inferred"))
 
 
 def stream_lake_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the lake into the raw table, each object once; return the rows loaded."""
     work = new_work_dir(spark, "stream_lake_load")
     streams.stream_lake_load(streams.lake_object_stream(spark, folder), f"{work}/movements",
                              f"{work}/rejects", f"{work}/checkpoint")
@@ -305,6 +358,7 @@ def stream_lake_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Load new lake objects, then rebuild the enriched table and operator shares over all history."""
     return refresh.refresh(spark, folder, new_work_dir(spark, "refresh_models"))
 
 
@@ -315,22 +369,27 @@ def _topic(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed movement rows decoded from every topic record."""
     return topic.decode_records(_topic(spark, folder))
 
 
 def encode_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw movements as keyed Avro topic records."""
     return topic.encode_movements(read_parse_input(spark, folder, "movements"))
 
 
 def stream_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per topic partition: records, tombstones, delivered and failed values, last offset."""
     return topic.delivery_report(_topic(spark, folder))
 
 
 def lake_last_write(spark: SparkSession, folder: str) -> DataFrame:
+    """The lake as per-object overwrites left it: the last record written per object name."""
     return topic.lake_last_write(_topic(spark, folder))
 
 
 def topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream topic records into the JSON lake, one folder per operator; return what was written."""
     work = new_work_dir(spark, "topic_to_lake")
     streams.topic_to_lake(streams.topic_stream(spark, folder), f"{work}/lake", f"{work}/checkpoint")
     return streams.read_json_lake(spark, f"{work}/lake")
