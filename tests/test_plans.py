@@ -63,3 +63,25 @@ def test_hot_key_is_cut_before_the_shuffle(spark):
     plan = plan_of(staged)
     exchange = plan.index("Exchange")
     assert "WindowGroupLimit" in plan[exchange:]  # the partial limit sits below the shuffle
+
+
+def test_lookups_past_the_bound_use_a_shuffle_join_with_the_same_rows(spark):
+    from railyard.operators import enrich
+    from railyard.sources.tables import read_table
+    folder = data_dir("sf0.001")
+
+    def lookups(bound):
+        return enrich.Lookups.stage(read_table(spark, folder, "toc"), read_table(spark, folder, "rail_loc_code"),
+                                    read_table(spark, folder, "ukrail_locations"), max_broadcast_rows=bound)
+
+    movements = read_table(spark, folder, "movements")
+    broadcast = enrich.dim_movements(movements, lookups(1_000_000))
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = enrich.dim_movements(movements, lookups(10))
+        plan = plan_of(shuffled)
+        assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
+        assert sorted(map(tuple, shuffled.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
