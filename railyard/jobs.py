@@ -391,7 +391,8 @@ def lake_last_write(spark: SparkSession, folder: str) -> DataFrame:
 def topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
     """Stream topic records into the JSON lake, one folder per operator; return what was written."""
     work = new_work_dir(spark, "topic_to_lake")
-    streams.topic_to_lake(streams.topic_stream(spark, folder), f"{work}/lake", f"{work}/checkpoint")
+    streams.topic_to_lake(streams.topic_stream(spark, folder), f"{work}/lake", f"{work}/checkpoint",
+                          report_dir=f"{work}/delivery")
     return streams.read_json_lake(spark, f"{work}/lake")
 
 
