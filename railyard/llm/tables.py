@@ -1,0 +1,19 @@
+"""Shared storage for intermediate results that several later steps read."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from railyard.session import new_work_dir
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet under the shared checkpoint folder and read back.
+
+    The copy survives the loss of any executor and keeps later steps from
+    computing ``df`` again.
+    """
+    spark = df.sparkSession
+    path = f"{new_work_dir(spark, 'llm')}/{name}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
