@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.llm import suffix_dedup, suffix_trees
+from railyard.llm import decontaminate, simhash, suffix_dedup, suffix_trees
 from railyard.sources.tables import read_table
 
 
@@ -16,3 +16,14 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document once every repeated window of 35 words is removed."""
     return suffix_trees.removal_digest(read_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark question, verbatim or with other numbers and names."""
+    return decontaminate.contaminated(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")).drop("tag")
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the group of near duplicates it belongs to."""
+    rows = simhash.near_duplicates(read_table(spark, folder, "documents"))
+    return rows.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') as fingerprint", "component_id")

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.llm import sequences as seq
-from railyard.llm.tables import written
+from railyard.session import written
 
 #: Texts shorter than this are handled together.
 _GATHER_BYTES = 1 << 19
@@ -217,11 +217,12 @@ def repeated_spans(docs: DataFrame, how: Repeats) -> DataFrame:
         docs.select("doc_id", "tag", "text").mapInArrow(
             _find(how), f"doc_id {kind}, tag long, seed long, fragment long, at long, windows int, offset int, "
                         "byte_at long, byte_len int"),
-        "fragments")
-    seeds = (found.groupBy("seed")
-             .agg(F.count("*").alias("n"), F.min("fragment").alias("low"), F.max("fragment").alias("high"))
-             .where("n > 1").select("seed", (F.col("low") == F.col("high")).alias("alike")))
-    shared = written(found.join(seeds, "seed"), "shared")
+        "repeats")
+    # Written, so that the join below can split a seed that much of the corpus shares.
+    seeds = written(found.groupBy("seed")
+                    .agg(F.count("*").alias("n"), F.min("fragment").alias("low"), F.max("fragment").alias("high"))
+                    .where("n > 1").select("seed", (F.col("low") == F.col("high")).alias("alike")), "repeats")
+    shared = written(found.join(seeds, "seed"), "repeats")
     mixed = shared.where("not alike")
     distinct = mixed.groupBy("seed", "fragment").agg(
         F.count("*").alias("copies"),
@@ -232,7 +233,7 @@ def repeated_spans(docs: DataFrame, how: Repeats) -> DataFrame:
         single.join(text, F.col("doc_id").eqNullSafe(F.col("text_id")) & (F.col("tag") == F.col("text_tag")))
         .select("seed", "fragment", "copies", "windows", "offset",
                 F.substring(F.col("text").cast("binary"), F.col("byte_at").cast("int") + 1, F.col("byte_len")).alias("piece")),
-        "pieces")
+        "repeats")
     crowd = pieces.groupBy("seed").count().where(F.col("count") > how.together).select("seed")
     ranges = "ranges array<struct<first:int,end:int>>"
     solved = (pieces.join(crowd, "seed", "left_anti").repartition("seed").sortWithinPartitions("seed")
