@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard.llm import decontaminate, simhash, suffix_dedup, suffix_trees
+from railyard.llm import decontaminate, packing, simhash, suffix_dedup, suffix_trees, token_files
 from railyard.sources.tables import read_table
 
 
+def tokenizer(name: str) -> str:
+    """Path of a tokenizer file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document once every repeated 200-byte string is removed."""
     return suffix_dedup.removal_digest(read_table(spark, folder, "documents"))
@@ -27,3 +34,13 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's SimHash fingerprint and the group of near duplicates it belongs to."""
     rows = simhash.near_duplicates(read_table(spark, folder, "documents"))
     return rows.selectExpr("doc_id", "lpad(lower(hex(fingerprint)), 16, '0') as fingerprint", "component_id")
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of each document lies in training sequences of up to 2048 tokens."""
+    return packing.packed(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"))
+
+
+def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place, length and checksum in token files written and read back."""
+    return token_files.written_and_read(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
