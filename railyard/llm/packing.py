@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from railyard.llm.token_ids import END_ID, WordEncoder
+from railyard.llm.token_ids import END_ID, encoder
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
@@ -113,7 +113,7 @@ def packed(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIERS) -> D
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        encode = encoder(tokenizer).encode
         packer = _Packer(tiers, TaskContext.get().partitionId() << 36)
         end = END_ID.to_bytes(4, "little")
 
@@ -128,7 +128,7 @@ def packed(docs: DataFrame, tokenizer: str, tiers: tuple[int, ...] = TIERS) -> D
                 pa.field(n, pa.int64()) for n in ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "tier", "step"))])
             for at in range(0, batch.num_rows, 1000):
                 part = batch.slice(at, 1000)
-                for key, ids in zip(part.column("doc_id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
+                for key, ids in zip(part.column("doc_id").to_pylist(), encode(part.column("text").to_pylist())):
                     packer.add(key, ids + end)
                 yield rows()
         if out:

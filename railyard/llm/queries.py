@@ -5,8 +5,20 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-
-from railyard.llm import decontaminate, packing, simhash, suffix_dedup, suffix_trees, token_files
+from pyspark.sql import functions as F
+
+from railyard.llm import (
+    chat,
+    decontaminate,
+    language_id,
+    neighbours,
+    packing,
+    simhash,
+    suffix_dedup,
+    suffix_trees,
+    token_files,
+    toxicity,
+)
 from railyard.sources.tables import read_table
 
 
@@ -44,3 +56,23 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place, length and checksum in token files written and read back."""
     return token_files.written_and_read(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The five embeddings nearest to every fiftieth one."""
+    return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's language, learnt from the documents that are not held out."""
+    return language_id.languages(read_table(spark, folder, "documents"))
+
+
+def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every logged conversation that no longer one begins with, rendered as one text."""
+    return chat.maximal_conversations(read_table(spark, folder, "conversations"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's toxicity, learnt from the labels that are not held out."""
+    return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

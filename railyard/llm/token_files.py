@@ -28,7 +28,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from railyard.llm.token_ids import END_ID, WordEncoder
+from railyard.llm.token_ids import END_ID, encoder
 from railyard.session import new_work_dir
 
 DICTIONARY_BYTES = 1 << 16
@@ -77,12 +77,13 @@ class Codec:
 
 def trained_codec(docs: DataFrame, tokenizer: str) -> Codec:
     """A codec whose dictionary is trained on a bounded sample of short documents."""
-    encoder = WordEncoder(tokenizer)
-    width = 2 if encoder.size <= 1 << 16 else 4
-    sample = (docs.where(F.length("text").between(1, SAMPLE_CHARACTERS)).select("text")
-              .orderBy(F.xxhash64("text")).limit(SAMPLE_DOCUMENTS).collect())
+    known = encoder(tokenizer)
+    width = 2 if known.size <= 1 << 16 else 4
+    every = max(1, docs.count() // SAMPLE_DOCUMENTS)
+    sample = (docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).where(F.length("text").between(1, SAMPLE_CHARACTERS))
+              .select("text").limit(2 * SAMPLE_DOCUMENTS).collect())
     plain = Codec(b"", width)
-    arrays = [plain.serialized(np.frombuffer(x, "<u4")) for x in encoder.encode([r.text for r in sample])]
+    arrays = [plain.serialized(np.frombuffer(x, "<u4")) for x in known.encode([r.text for r in sample])]
     try:
         return Codec(zstandard.train_dictionary(DICTIONARY_BYTES, arrays).as_bytes(), width)
     except zstandard.ZstdError:  # too few documents to learn from
@@ -98,7 +99,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str) -> Codec:
     codec = trained_codec(docs, tokenizer)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, compress, part = WordEncoder(tokenizer), codec.compressor().compress, TaskContext.get().partitionId()
+        encode, compress, part = encoder(tokenizer).encode, codec.compressor().compress, TaskContext.get().partitionId()
         keys, frames, held, number = [], [], 0, 0
 
         def container() -> pa.RecordBatch:
@@ -110,7 +111,7 @@ def write_ids(docs: DataFrame, tokenizer: str, path: str) -> Codec:
             kind = batch.schema.field("doc_id").type
             for at in range(0, batch.num_rows, 1000):
                 some = batch.slice(at, 1000)
-                for key, data in zip(some.column("doc_id").to_pylist(), encoder.encode(some.column("text").to_pylist())):
+                for key, data in zip(some.column("doc_id").to_pylist(), encode(some.column("text").to_pylist())):
                     ids = np.append(np.frombuffer(data, "<u4"), np.uint32(END_ID))
                     keys.append(key)
                     frames.append(compress(codec.serialized(ids)))

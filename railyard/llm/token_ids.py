@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import os
 import re
+from functools import cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Ends every document.
 END_ID = 1
-#: Words that a task remembers.
-REMEMBERED = 600_000
+#: Words that a worker process remembers.
+REMEMBERED = 1_000_000
 _LOOSE = re.compile(r" \s|\s ")
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 
@@ -62,3 +63,9 @@ class WordEncoder:
             self._learn(sorted(new))
         known = self._known.__getitem__
         return [b"".join(map(known, words)) for words in split]
+
+
+@cache
+def encoder(path: str) -> WordEncoder:
+    """This process's encoder for ``path``; tasks that follow each other share what it knows."""
+    return WordEncoder(path)
