@@ -25,27 +25,30 @@ from railyard.llm.language_id import held_out
 #: Labelled texts to learn from, of at most so many characters.
 SAMPLE_DOCUMENTS, SAMPLE_CHARACTERS = 8000, 40_000
 LANDMARKS = 128
+#: Of the toxic texts, so many must share a landmark; rarer strings come from copied texts.
+LEAST_SHARE = 0.02
 _DECAY = 0.7
 #: Kernel values below this part of a landmark's own are noise.
-_FLOOR = 0.45
+_FLOOR = 0.5
 _GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 _REMEMBERED = 400_000
+_MARKS = re.compile(r"[\W\d_]+")
 _SPELT = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")
 
 
 def words(text: str | None) -> set[str]:
-    """The text's distinct words; single characters in a row also count as one word."""
+    """The text's distinct words, also without marks inside; single characters in a row also count as one word."""
     low = (text or "").lower()
     found = set(low.split())
+    found.update([_MARKS.sub("", w) for w in found if not w.isalpha()])
     found.update("".join(run.split()) for run in _SPELT.findall(low))
     return found
 
 
-def _subsequences(texts: list[str]):
+def _subsequences(padded: list[str]):
     """(text number, letters as one number, weight) of every three-letter subsequence within five letters."""
-    padded = [f" {t} " for t in texts]
     letters = np.frombuffer("".join(padded).encode("utf-32-le"), "<u4").astype(np.uint64)
-    owner = np.repeat(np.arange(len(texts)), [len(p) for p in padded])
+    owner = np.repeat(np.arange(len(padded)), [len(p) for p in padded])
     for second, third in _GAPS:
         n = letters.size - third
         if n > 0:
@@ -69,9 +72,13 @@ class Kernel:
             self.weights[np.searchsorted(self.codes, np.uint64(c)), o] = w
         self.own = (self.weights ** 2).sum(axis=0)
 
+    def between(self) -> np.ndarray:
+        """The landmarks' kernel values with one another."""
+        return self.weights.T @ self.weights
+
     def values(self, texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), len(self.landmarks)), np.float32)
-        for owner, code, weight in _subsequences(texts):
+        for owner, code, weight in _subsequences([f" {t} " for t in texts]):
             at = np.minimum(np.searchsorted(self.codes, code), self.codes.size - 1)
             hit = self.codes[at] == code
             owner, at = owner[hit], at[hit]
@@ -121,27 +128,32 @@ class Model:
 
 
 def _landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Strings of up to six letters that toxic texts have and others lack, until all toxic texts have some."""
-    def grams(text: str) -> set[str]:
-        return {p[i: i + 6] for w in words(text) if len(w) > 2 for p in [f" {w} "] for i in range(max(1, len(p) - 5))}
-
-    bad = [grams(t) for t, x in zip(texts, toxic) if x]
-    often = Counter(g for s in bad for g in s)
-    rare = {g for g, n in often.items() if n > 1}
-    clean = Counter(g for t, x in zip(texts, toxic) if not x for g in grams(t) & rare)
-    share = len(bad) / max(1, len(texts) - len(bad))
-    typical = {g for g in rare if clean[g] * share <= 0.02 * often[g]}
-    left, out = [s & typical for s in bad], []
+    """Five-letter strings (a space marks a word's edge) that toxic texts hold too often for chance.
+
+    The commonest is taken first and all words with it are set aside, so that
+    the next one stands for another insult.
+    """
+    def grams(word: str) -> set[str]:
+        padded = f" {word} "
+        return {padded[i: i + 5] for i in range(max(1, len(padded) - 4))}
+
+    bad = [{w: grams(w) for w in words(t) if len(w) > 2} for t, x in zip(texts, toxic) if x]
+    often = Counter(g for text in bad for g in set().union(*text.values()))
+    chance = len(bad) / len(texts)
+    least = max(3.0, LEAST_SHARE * len(bad), np.log(0.01 / max(1, len(often))) / np.log(chance))
+    rare = {g for g, n in often.items() if n >= least}
+    clean = Counter(g for t, x in zip(texts, toxic) if not x for g in set().union(*map(grams, words(t))) & rare)
+    typical = {g for g in rare if clean[g] * chance <= 0.02 * often[g]}
+    left = [[g & typical for g in text.values() if g & typical] for text in bad]
+    out: list[str] = []
     while len(out) < LANDMARKS:
-        counts = Counter(g for s in left for g in s)
-        if not counts:
-            break
-        best = max(counts, key=lambda g: (counts[g], g))
-        if counts[best] < 2:
+        counts = Counter(g for text in left for g in set().union(*text))
+        best = max(counts, key=lambda g: (counts[g], g), default=None)
+        if best is None or counts[best] < least:
             break
-        out.append(best.strip())
-        left = [s for s in left if best not in s]
-    return list(dict.fromkeys(out))
+        out.append(best)
+        left = [[g for g in text if best not in g] for text in left]
+    return out
 
 
 def _machine(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -170,9 +182,9 @@ def trained(labelled: DataFrame) -> Model:
         share = min(max(float(toxic.mean()) if len(toxic) else 0.0, 1e-6), 1 - 1e-6)
         return Model(None, np.zeros((0, 0)), np.zeros(1), 0.0, float(np.log(share / (1 - share))))
     kernel = Kernel(found)
-    between = kernel.values(found) * kernel.own
+    between = kernel.between()
     scale = np.sqrt(np.diag(between))
-    values, vectors = np.linalg.eigh((between + between.T) / 2 / np.outer(scale, scale))
+    values, vectors = np.linalg.eigh(between / np.outer(scale, scale))
     model = Model(kernel, vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T, np.zeros(len(found) + 1), 1.0, 0.0)
     described, y = model.describer()(texts), np.where(toxic, 1.0, -1.0)
     model.weights = _machine(described @ model.nystrom, y)
