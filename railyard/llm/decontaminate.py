@@ -48,7 +48,7 @@ class _Codes(dict):
         low = token.lower()
         kind = (_STOP if token in ".!?\n" else _NUMBER if token[0].isdigit() else _UNIT if low in _UNITS
                 else _NAME if token[0].isupper() and not token.isupper() else _WORD)
-        if len(self) >= 500_000:
+        if len(self) >= 200_000:
             self.clear()
         code = self[token] = xxhash.xxh64_intdigest(low) & ~7 | kind
         return code

@@ -15,7 +15,7 @@ import re
 import zlib
 from collections import Counter
 from collections.abc import Iterator
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "und"
 DIMENSIONS = 2048
-REMEMBERED = 500_000
+REMEMBERED = 150_000
 _LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -34,7 +34,7 @@ def _letter(letter: str, place: int) -> np.ndarray:
     return np.roll(signs.astype(np.int8), place)
 
 
-@cache
+@lru_cache(8192)
 def _bound(gram: str) -> np.ndarray:
     return _letter(gram[0], 0) * _letter(gram[1], 1) * _letter(gram[2], 2)
 
@@ -47,11 +47,9 @@ def _grams(word: str) -> list[str]:
 def _signed_bundle(counts: Counter) -> np.ndarray:
     out = np.zeros(DIMENSIONS)
     grams = list(counts)
-    for at in range(0, len(grams), 4096):
-        part = grams[at: at + 4096]
+    for at in range(0, len(grams), 1024):
+        part = grams[at: at + 1024]
         out += np.array([counts[g] for g in part], np.float64) @ np.stack([_bound(g) for g in part]).astype(np.float64)
-    if _bound.cache_info().currsize > 50_000:
-        _bound.cache_clear()
     return out
 
 

@@ -31,7 +31,7 @@ _DECAY = 0.7
 #: Kernel values below this part of a landmark's own are noise.
 _FLOOR = 0.5
 _GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
 _MARKS = re.compile(r"[\W\d_]+")
 _SPELT = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")
 
