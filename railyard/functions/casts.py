@@ -9,8 +9,10 @@ from railyard.schema import NULL_TEXT
 
 # An integer is ASCII digits with an optional sign; the ingest also allows
 # surrounding white space, the loader does not.
-_INTEGER = r"^[+-]?[0-9]+$"
-_SPACED_INTEGER = r"^\s*[+-]?[0-9]+\s*$"
+INTEGER = r"\A[+-]?[0-9]+\z"
+_SPACED_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
+# The years 1 to 9999 in epoch milliseconds; Spark has no timestamps outside them.
+_FIRST_MS, _LAST_MS = -62_135_596_800_000, 253_402_300_799_999
 
 
 def integer_or_null(c: Column, allow_space: bool = False) -> Column:
@@ -18,7 +20,7 @@ def integer_or_null(c: Column, allow_space: bool = False) -> Column:
 
     Values beyond the 64-bit range are NULL as well.
     """
-    pattern = _SPACED_INTEGER if allow_space else _INTEGER
+    pattern = _SPACED_INTEGER if allow_space else INTEGER
     return F.when(c.rlike(pattern), F.trim(c).try_cast("long"))
 
 
@@ -64,9 +66,15 @@ def div_truncate(c: Column, divisor: int) -> Column:
     return (c.cast("decimal(20,0)") / F.lit(divisor)).cast("long")
 
 
+def ms_in_range(ms: Column) -> Column:
+    """``ms`` if it lies in the years 1 to 9999, else NULL."""
+    ms = ms.cast("long")
+    return F.when(ms.between(_FIRST_MS, _LAST_MS), ms)
+
+
 def epoch_ms_to_timestamp(c: Column) -> Column:
     """Epoch milliseconds as a UTC instant in whole seconds (fraction dropped).
 
-    0 gives 1970-01-01 00:00:00 and NULL stays NULL.
+    0 gives 1970-01-01 00:00:00; NULL and times outside the years 1 to 9999 give NULL.
     """
-    return F.timestamp_seconds(div_truncate(c, 1000))
+    return F.timestamp_seconds(div_truncate(ms_in_range(c), 1000))

@@ -1,9 +1,10 @@
 """Strict JSON parsing of feed frames and lake objects with built-in functions.
 
 ``from_json`` stops after the first JSON value and ignores what follows, so a
-truncated or padded text could pass for a good one.  Wrapping the text as the
-value of a one-field object makes the parser read it to the end: anything left
-over is a syntax error and the result is NULL.
+truncated or padded text could pass for a good one.  The text is therefore
+parsed as the first field of an object with a second one behind it: only if the
+text is one whole value does the parser reach that field.  Text that would add
+fields of its own is recognised by the object's keys.
 
 Legacy lake objects hold several arrays written back to back (``[..][..]``).
 They are split at every ``]`` followed by ``[`` that lies outside a JSON string;
@@ -20,12 +21,21 @@ _RUN = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
 # Split between two arrays, only outside strings.
 ARRAY_BOUNDARY = r"(?<=\])\s*(?=\[)(?=" + _RUN + r'(?:"' + _RUN + '"' + _RUN + r")*+$)"
 
-RECORDS_SCHEMA = "struct<v:array<map<string,string>>>"
-FRAME_SCHEMA = "struct<v:array<struct<header:map<string,string>,body:map<string,string>>>>"
+RECORDS_SCHEMA = "array<map<string,string>>"
+FRAME_SCHEMA = "array<struct<header:map<string,string>,body:map<string,string>>>"
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What a text needs in order to add fields to the object around it.
+_MORE_FIELDS = r'\]\s*,\s*"'
 
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit('{"v":'), text, F.lit("}"))
+
+def _whole_value(text: Column, schema: str) -> Column:
+    """``text`` parsed as one JSON value of ``schema``; NULL if it is not exactly that."""
+    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    parsed = F.from_json(wrapped, f"struct<v:{schema},end:int>", _STRICT)
+    alone = F.when(text.rlike(_MORE_FIELDS), F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))).otherwise(F.lit(True))
+    # Passed through an array, the parsed value is computed once and read twice.
+    return F.get(F.filter(F.array(parsed), lambda p: (p["end"] == 1) & alone), F.lit(0))["v"]
 
 
 def split_arrays(content: Column) -> Column:
@@ -40,7 +50,7 @@ def parse_record_array(text: Column) -> Column:
     Values are kept as text: numbers as their digits, nested values as JSON,
     JSON null as a NULL entry (so a missing key and a null value differ).
     """
-    return F.from_json(_wrapped(text), RECORDS_SCHEMA)["v"]
+    return _whole_value(text, RECORDS_SCHEMA)
 
 
 def parse_record_arrays(content: Column) -> Column:
@@ -58,7 +68,7 @@ def records_if_valid(arrays: Column) -> Column:
 
 def parse_frame(payload: Column) -> Column:
     """A feed frame as ``array<struct<header, body>>`` (NULL when not a JSON array)."""
-    return F.from_json(_wrapped(payload), FRAME_SCHEMA)["v"]
+    return _whole_value(payload, FRAME_SCHEMA)
 
 
 def messages_if_valid(messages: Column) -> Column:

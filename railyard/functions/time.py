@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from railyard.functions.casts import ms_in_range
+
 LONDON = "Europe/London"
 
 
@@ -17,8 +19,9 @@ def _epoch_ntz() -> Column:
 
 
 def utc_wall_time(ms: Column) -> Column:
-    """Epoch milliseconds as a zone-less UTC timestamp (milliseconds kept)."""
-    return F.timestamp_add("MILLISECOND", ms.cast("long"), _epoch_ntz())
+    """Epoch milliseconds as a zone-less UTC timestamp (milliseconds kept);
+    NULL outside the years 1 to 9999."""
+    return F.timestamp_add("MILLISECOND", ms_in_range(ms), _epoch_ntz())
 
 
 def london_wall_time(ms: Column) -> Column:
@@ -34,9 +37,15 @@ def london_offset_minutes(ms: Column) -> Column:
     return F.timestamp_diff("MINUTE", utc_wall_time(ms), london_wall_time(ms)).cast("int")
 
 
+def _seconds(wall: Column) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` of a zone-less time, whatever the session's time zone."""
+    return F.substring(wall.cast("string"), 1, 19)
+
+
 def london_stamp(ms: Column) -> Column:
     """``yyyyMMdd-HHmmss`` of the London wall time, fraction of a second dropped."""
-    return F.date_format(london_wall_time(ms), "yyyyMMdd-HHmmss")
+    # As text first: formatting a zone-less time would pass through the session's time zone.
+    return F.translate(_seconds(london_wall_time(ms)), " -:", "-")
 
 
 def london_iso_with_offset(ms: Column) -> Column:
@@ -51,7 +60,7 @@ def london_iso_with_offset(ms: Column) -> Column:
     hours = F.lpad((F.abs(offset) / 60).cast("int").cast("string"), 2, "0")
     minutes = F.lpad(F.pmod(F.abs(offset), F.lit(60)).cast("string"), 2, "0")
     return F.concat(
-        F.date_format(london_wall_time(ms), "yyyy-MM-dd HH:mm:ss"), fraction, sign, hours, F.lit(":"), minutes
+        _seconds(london_wall_time(ms)), fraction, sign, hours, F.lit(":"), minutes
     )
 
 
