@@ -32,37 +32,38 @@ class WordEncoder:
         self._parted = Tokenizer.from_file(path)
         special = [(i, t.content) for i, t in self._parted.get_added_tokens_decoder().items() if t.special]
         self._mark_id, self._mark = special[-1] if special else (None, None)
-        self._known: dict[str, bytes] = {}
+        # Ids of words that open a text, and of words behind a space (kept without it).
+        self._opening: dict[str, bytes] = {}
+        self._later: dict[str, bytes] = {}
         #: Ids are below this.
         self.size = self._plain.get_vocab_size()
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: set[str], before: str, known: dict[str, bytes]) -> None:
         joined = [w for w in words if self._mark and "<" not in w]
         alone = [w for w in words if not self._mark or "<" in w]
-        for word, found in zip(alone, self._plain.encode_batch_fast(alone, add_special_tokens=False)):
-            self._known[word] = np.array(found.ids, "<u4").tobytes()
-        for at in range(0, len(joined), 4096):
-            part = joined[at: at + 4096]
-            ids = np.array(self._parted.encode(self._mark.join(part), add_special_tokens=False).ids, "<u4")
+        for word, found in zip(alone, self._plain.encode_batch_fast([before + w for w in alone], add_special_tokens=False)):
+            known[word] = np.array(found.ids, "<u4").tobytes()
+        for at in range(0, len(joined), 256):
+            part = joined[at: at + 256]
+            text = before + (self._mark + before).join(part)
+            ids = np.array(self._parted.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
             ends = np.append(np.flatnonzero(ids == self._mark_id), ids.size)
             data, start = ids.tobytes(), 0
             for word, end in zip(part, ends.tolist(), strict=True):
-                self._known[word] = data[4 * start: 4 * end]
+                known[word] = data[4 * start: 4 * end]
                 start = end + 1
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        split = []
-        for text in texts:
-            words = (_CUT.split(text) if _LOOSE.search(text) else text.split(" ")) if text else []
-            split.append([*words[:1], *(" " + w for w in words[1:])])
-        if len(self._known) > REMEMBERED:
-            self._known.clear()
-        new = set().union(*split).difference(self._known)
-        if new:
-            self._learn(sorted(new))
-        known = self._known.__getitem__
-        return [b"".join(map(known, words)) for words in split]
+        split = [_CUT.split(t) if _LOOSE.search(t) else t.split(" ") for t in (t or "" for t in texts)]
+        opening = [words.pop(0) for words in split]
+        if len(self._later) + len(self._opening) > REMEMBERED:
+            self._later.clear()
+            self._opening.clear()
+        self._learn(set(opening).difference(self._opening), "", self._opening)
+        self._learn(set().union(*split).difference(self._later), " ", self._later)
+        later = self._later.__getitem__
+        return [self._opening[first] + b"".join(map(later, words)) for first, words in zip(opening, split)]
 
 
 @cache
