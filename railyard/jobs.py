@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railyard.operators import enrich, quality, raw, reports, staging
+from railyard.operators import enrich, journeys, quality, raw, reports, staging, trends
 from railyard.plans import loads, refresh
 from railyard.schema import MOVEMENT_FIELDS, text_movement_schema
 from railyard.session import new_work_dir
@@ -151,17 +151,46 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_minutes_by_operator(spark: SparkSession, folder: str) -> DataFrame:
     """Per operator, its late movements and their mean and greatest minutes late."""
-    return reports.late_minutes_by_operator(_dim(spark, folder))
+    return reports.late_minutes_by_operator(dim_movements_unique_lookups(spark, folder))
 
 
 def operator_location_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     """Per operator, the busy locations with the highest late share."""
-    return reports.operator_location_hotspots(_dim(spark, folder), min_movements=20, k=3)
+    return reports.operator_location_hotspots(dim_movements_unique_lookups(spark, folder), min_movements=20, k=3)
 
 
 def punctuality_by_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Movements and status shares per London hour of day."""
-    return reports.punctuality_by_hour(_dim(spark, folder))
+    return reports.punctuality_by_hour(typed_movements(spark, folder))
+
+
+def late_minutes_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Per operator and London day, the mean and 95th-percentile minutes late, for a punctuality trend."""
+    return trends.late_minutes_trend(staging.dedup_movements(_movements(spark, folder)), read_table(spark, folder, "toc"))
+
+
+def correction_effect(spark: SparkSession, folder: str) -> DataFrame:
+    """How many staged movements change status once corrections replace the earliest report."""
+    movements = _movements(spark, folder)
+    return trends.correction_effect(staging.dedup_movements(movements), movements, read_table(spark, folder, "movement_corrections"))
+
+
+# ------------------------------------------------------------------ trains
+
+
+def train_journeys(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per train run with its ends, reports and final lateness, to count trains and not only reports."""
+    return journeys.train_journeys(staging.dedup_movements(_movements(spark, folder)))
+
+
+def segment_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Minutes lost or made up between successive reporting locations, to show where trains lose time."""
+    return journeys.segment_delays(staging.dedup_movements(_movements(spark, folder)))
+
+
+def identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Identities that one train carried in a month, to follow trains that change identity under way."""
+    return journeys.identity_groups(_movements(spark, folder))
 
 
 # ------------------------------------------------------------------ quality
@@ -283,6 +312,27 @@ def stream_to_table(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{work}/table").drop("batch")
 
 
+def live_punctuality(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the feed into a punctuality board per operator and hour; return the board once caught up."""
+    work = new_work_dir(spark, "live_punctuality")
+    streams.live_punctuality(streams.frame_stream(spark, folder), f"{work}/board", f"{work}/checkpoint")
+    versions = spark.read.parquet(f"{work}/board")
+    return versions.join(versions.agg(F.max("version").alias("version")), "version").drop("version")
+
+
+def load_feed(spark: SparkSession, folder: str, work: str) -> DataFrame:
+    """Bring topic, lake and movements table under ``work`` up to date with the feed; return the table."""
+    streams.feed_to_topic(streams.frame_stream(spark, folder), f"{work}/topic", f"{work}/rejects/feed", f"{work}/checkpoints/topic")
+    streams.topic_to_lake(streams.published_stream(spark, f"{work}/topic"), f"{work}/lake", f"{work}/checkpoints/lake")
+    streams.lake_to_table(spark, f"{work}/lake", f"{work}/movements", f"{work}/rejects/lake", f"{work}/checkpoints/table")
+    return spark.read.parquet(f"{work}/movements").drop("batch")
+
+
+def feed_to_warehouse(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole live load, from feed frames over topic and lake to the movements table, starting empty."""
+    return load_feed(spark, folder, new_work_dir(spark, "feed_to_warehouse"))
+
+
 # ------------------------------------------------------------------ lake
 
 def _lake(spark: SparkSession, folder: str) -> DataFrame:

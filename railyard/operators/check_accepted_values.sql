@@ -1,38 +1,6 @@
 -- Non-NULL values outside the accepted sets, with staged-row counts.
 WITH staged AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY train_id, planned_timestamp
-      ORDER BY actual_timestamp ASC NULLS LAST,
-      event_type ASC NULLS LAST,
-      gbtt_timestamp ASC NULLS LAST,
-      original_loc_stanox ASC NULLS LAST,
-      timetable_variation ASC NULLS LAST,
-      original_loc_timestamp ASC NULLS LAST,
-      current_train_id ASC NULLS LAST,
-      delay_monitoring_point ASC NULLS LAST,
-      next_report_run_time ASC NULLS LAST,
-      reporting_stanox ASC NULLS LAST,
-      correction_ind ASC NULLS LAST,
-      event_source ASC NULLS LAST,
-      train_file_address ASC NULLS LAST,
-      platform ASC NULLS LAST,
-      division_code ASC NULLS LAST,
-      train_terminated ASC NULLS LAST,
-      offroute_ind ASC NULLS LAST,
-      variation_status ASC NULLS LAST,
-      train_service_code ASC NULLS LAST,
-      toc_id ASC NULLS LAST,
-      loc_stanox ASC NULLS LAST,
-      auto_expected ASC NULLS LAST,
-      direction_ind ASC NULLS LAST,
-      route ASC NULLS LAST,
-      planned_event_type ASC NULLS LAST,
-      next_report_stanox ASC NULLS LAST,
-      line_ind ASC NULLS LAST,
-      record_loaded_at ASC NULLS LAST) AS rn
-    FROM movements)
-  WHERE rn = 1)
+{stg_movements})
 SELECT 'event_type' AS column_name, event_type AS value, count(*) AS n_records
 FROM staged WHERE event_type NOT IN ('ARRIVAL', 'DEPARTURE') GROUP BY event_type
 UNION ALL

@@ -1,81 +1,6 @@
 -- Operator and status counts with the operator total and its rank by total.
-WITH staged AS (
-  SELECT * FROM (
-    SELECT *, row_number() OVER (
-      PARTITION BY train_id, planned_timestamp
-      ORDER BY actual_timestamp ASC NULLS LAST,
-      event_type ASC NULLS LAST,
-      gbtt_timestamp ASC NULLS LAST,
-      original_loc_stanox ASC NULLS LAST,
-      timetable_variation ASC NULLS LAST,
-      original_loc_timestamp ASC NULLS LAST,
-      current_train_id ASC NULLS LAST,
-      delay_monitoring_point ASC NULLS LAST,
-      next_report_run_time ASC NULLS LAST,
-      reporting_stanox ASC NULLS LAST,
-      correction_ind ASC NULLS LAST,
-      event_source ASC NULLS LAST,
-      train_file_address ASC NULLS LAST,
-      platform ASC NULLS LAST,
-      division_code ASC NULLS LAST,
-      train_terminated ASC NULLS LAST,
-      offroute_ind ASC NULLS LAST,
-      variation_status ASC NULLS LAST,
-      train_service_code ASC NULLS LAST,
-      toc_id ASC NULLS LAST,
-      loc_stanox ASC NULLS LAST,
-      auto_expected ASC NULLS LAST,
-      direction_ind ASC NULLS LAST,
-      route ASC NULLS LAST,
-      planned_event_type ASC NULLS LAST,
-      next_report_stanox ASC NULLS LAST,
-      line_ind ASC NULLS LAST,
-      record_loaded_at ASC NULLS LAST) AS rn
-    FROM movements)
-  WHERE rn = 1),
-typed AS (
-  SELECT event_type,
-    epoch_ms((gbtt_timestamp // 1000) * 1000) AS gbtt_timestamp,
-    original_loc_stanox,
-    epoch_ms((planned_timestamp // 1000) * 1000) AS planned_timestamp,
-    timetable_variation,
-    epoch_ms((original_loc_timestamp // 1000) * 1000) AS original_loc_timestamp,
-    current_train_id,
-    CASE WHEN lower(delay_monitoring_point) = 'true' THEN true WHEN lower(delay_monitoring_point) = 'false' THEN false END AS delay_monitoring_point,
-    next_report_run_time,
-    reporting_stanox,
-    epoch_ms((actual_timestamp // 1000) * 1000) AS actual_timestamp,
-    CASE WHEN lower(correction_ind) = 'true' THEN true WHEN lower(correction_ind) = 'false' THEN false END AS correction_ind,
-    event_source,
-    train_file_address,
-    platform,
-    division_code,
-    CASE WHEN lower(train_terminated) = 'true' THEN true WHEN lower(train_terminated) = 'false' THEN false END AS train_terminated,
-    train_id,
-    CASE WHEN lower(offroute_ind) = 'true' THEN true WHEN lower(offroute_ind) = 'false' THEN false END AS offroute_ind,
-    variation_status,
-    train_service_code,
-    toc_id,
-    loc_stanox,
-    auto_expected,
-    direction_ind,
-    route,
-    planned_event_type,
-    next_report_stanox,
-    line_ind
-  FROM staged),
-locs AS (
-  SELECT description,
-    CASE WHEN regexp_matches(stannox, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(stannox) AS BIGINT) END AS code
-  FROM rail_loc_code),
-dim AS (
-  SELECT t.*, o.description AS original_loc, l.description AS loc,
-    coalesce(c.company_name, 'unmapped') AS company_name, u.latitude, u.longitude
-  FROM typed t
-  LEFT JOIN locs o ON t.original_loc_stanox = o.code AND t.original_loc_stanox <> 0
-  LEFT JOIN locs l ON t.loc_stanox = l.code
-  LEFT JOIN toc c ON t.toc_id = c.toc AND t.toc_id <> 0
-  LEFT JOIN ukrail_locations u ON u.stanox = t.loc_stanox)
+WITH dim AS (
+{dim_movements})
 , counts AS (
   SELECT company_name, variation_status, count(*) AS variation_status_count
   FROM dim WHERE variation_status IS NOT NULL GROUP BY company_name, variation_status),

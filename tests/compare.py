@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ("movements", "toc", "rail_loc_code", "ukrail_locations", "feed_frames",
-          "lake_files", "load_manifest", "movement_topic")
+          "lake_files", "load_manifest", "movement_topic", "movement_corrections")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
