@@ -24,11 +24,6 @@ def integer_or_null(c: Column, allow_space: bool = False) -> Column:
     return F.when(c.rlike(pattern), F.trim(c).try_cast("long"))
 
 
-def is_integer_text(c: Column, allow_space: bool = False) -> Column:
-    """True when ``c`` holds an integer that fits in 64 bits."""
-    return integer_or_null(c, allow_space).isNotNull()
-
-
 def int_or_zero(c: Column) -> Column:
     """Ingest rule for optional numbers: '' or NULL is 0, otherwise an integer.
 

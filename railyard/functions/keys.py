@@ -33,11 +33,6 @@ def flat_object_key(toc_text: Column, actual_ms: Column) -> Column:
     return F.concat(F.lit(LAKE_PREFIX), london_stamp(actual_ms), F.lit("-"), toc_text, F.lit(".json"))
 
 
-def operator_folder(toc_id: int | str) -> str:
-    """Lake folder prefix holding one operator's objects."""
-    return f"{LAKE_PREFIX}{toc_id}/"
-
-
 def headcode(train_id: Column) -> Column:
     """Characters 3 to 6 of a train identity: its reporting headcode."""
     return F.substring(train_id, 3, 4)

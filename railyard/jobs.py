@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from railyard.operators import enrich, journeys, quality, raw, reports, staging, trends
 from railyard.plans import loads, refresh
-from railyard.schema import MOVEMENT_FIELDS, text_movement_schema
+from railyard.schema import MOVEMENT_FIELDS, TOPIC_SCHEMA, text_movement_schema
 from railyard.session import new_work_dir
 from railyard.sources import feed, lake, topic
 from railyard.sources.tables import read_optional_table, read_parse_input, read_table
@@ -402,9 +402,8 @@ def load_inferred(spark: SparkSession, folder: str) -> DataFrame:
 def stream_lake_load(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the lake into the raw table, each object once; return the rows loaded."""
     work = new_work_dir(spark, "stream_lake_load")
-    streams.stream_lake_load(streams.lake_object_stream(spark, folder), f"{work}/movements",
-                             f"{work}/rejects", f"{work}/checkpoint")
-    return spark.read.parquet(f"{work}/movements").select("path", "record_index", *MOVEMENT_FIELDS)
+    streams.stream_lake_load(streams.lake_object_stream(spark, folder), f"{work}/loaded", f"{work}/checkpoint")
+    return lake.loaded_rows(spark.read.parquet(f"{work}/loaded")).select("path", "record_index", *MOVEMENT_FIELDS)
 
 
 def refresh_models(spark: SparkSession, folder: str) -> DataFrame:
@@ -447,25 +446,26 @@ def topic_to_lake(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_resume(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the topic-to-lake stream, stop, and run it again from its checkpoint;
-    return what both runs wrote."""
+    """Stop the topic-to-lake stream after its first batch, then run it again
+    from its checkpoint until caught up; return what both runs wrote.
+
+    The topic is first landed as several files, so that the stop leaves some unread.
+    """
     work = new_work_dir(spark, "stream_resume")
-    for _ in range(2):
-        streams.topic_to_lake(streams.topic_stream(spark, folder, max_files_per_trigger=1),
-                              f"{work}/lake", f"{work}/checkpoint")
+    read_table(spark, folder, "movement_topic").repartition(4, "partition", "offset").write.parquet(f"{work}/topic")
+
+    def run(options: streams.RunOptions) -> streams.StreamingQuery:
+        records = streams.table_stream(spark, f"{work}/topic", "", TOPIC_SCHEMA, max_files_per_trigger=1)
+        return streams.topic_to_lake(records, f"{work}/lake", f"{work}/checkpoint", options)
+
+    streams.stop_after_first_batch(run(streams.RunOptions(available_now=False, processing_time="1 day")))
+    run(streams.RunOptions())
     return streams.read_json_lake(spark, f"{work}/lake").select("partition", "offset", "object_key")
 
 
-def topic_tail_from_latest(spark: SparkSession, folder: str, partition: int = 0) -> DataFrame:
-    """An early consumer assigned to one partition that attached halfway through
-    the topic's produce times: it lands only records after the latest offset
-    of that moment."""
-    records = _topic(spark, folder)
-    part = records.filter(F.col("partition") == partition)
-    millis = F.unix_millis(F.col("timestamp"))
-    bounds = part.agg(F.min(millis).alias("lo"), F.max(millis).alias("hi")).first()
-    if bounds["lo"] is None:
-        return streams.tail_partition(records, partition, -1)
-    attached_at = (bounds["lo"] + bounds["hi"]) // 2
-    start = part.filter(millis <= F.lit(attached_at)).agg(F.max("offset")).first()[0]
-    return streams.tail_partition(records, partition, -1 if start is None else int(start))
+def topic_tail_from_latest(spark: SparkSession, folder: str, partition: int = 0, latest: int = -1) -> DataFrame:
+    """Land the records that came to one assigned partition after offset
+    ``latest``, its newest when the consumer attached (-1: it was empty)."""
+    work = new_work_dir(spark, "topic_tail_from_latest")
+    streams.tail_to_lake(streams.topic_stream(spark, folder), partition, latest, f"{work}/lake", f"{work}/checkpoint")
+    return streams.read_json_lake(spark, f"{work}/lake")

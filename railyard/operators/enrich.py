@@ -1,12 +1,9 @@
 """Enrichment: the ``dim_movements`` fact table and the lookup diagnostics.
 
-The three lookups are small, slowly changing tables of a few short text
-columns.  Before each run one bounded counting job (at most ``max_rows + 1``
-rows read per lookup) proves how many rows each has; a lookup within the
-bound is broadcast, one beyond it is left to the planner, which then joins it
-with a sort-merge join unless its estimated size is under
-``spark.sql.autoBroadcastJoinThreshold``.  An unbounded table is never
-shipped to every executor.
+How the lookups are joined is the planner's choice, by its estimate of their
+size and ``spark.sql.autoBroadcastJoinThreshold``.  The join conditions suit
+both ways: where a lookup is shuffled, rows without a code spread over all
+partitions, and adaptive execution splits those of a dominant code.
 """
 
 from __future__ import annotations
@@ -25,26 +22,6 @@ from railyard.operators.staging import (
 )
 from railyard.schema import MOVEMENT_FIELDS, UNMAPPED_COMPANY
 
-# Largest lookup, in rows, that is broadcast to every executor.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast when a bounded count shows at most ``max_rows``
-    rows; otherwise leave the join strategy to the optimizer."""
-    return broadcast_all_if_small([df], max_rows)[0]
-
-
-def broadcast_all_if_small(frames: list[DataFrame], max_rows: int = BROADCAST_MAX_ROWS) -> list[DataFrame]:
-    """``broadcast_if_small`` for several tables with one bounded counting job:
-    each table contributes at most ``max_rows + 1`` rows to the count."""
-    tagged = None
-    for i, df in enumerate(frames):
-        part = df.limit(max_rows + 1).select(F.lit(i).alias("_table"))
-        tagged = part if tagged is None else tagged.unionByName(part)
-    counts = {r["_table"]: r["n"] for r in tagged.groupBy("_table").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= max_rows else df for i, df in enumerate(frames)]
-
 
 @dataclass(frozen=True)
 class Lookups:
@@ -56,10 +33,8 @@ class Lookups:
 
     @classmethod
     def stage(cls, toc: DataFrame, rail_loc_code: DataFrame, ukrail_locations: DataFrame,
-              one_row_per_code: bool = False, max_broadcast_rows: int | None = BROADCAST_MAX_ROWS) -> "Lookups":
-        """Stage the three lookups; each is broadcast when a bounded count shows
-        at most ``max_broadcast_rows`` rows (``None`` leaves every lookup to
-        the planner's own size estimate)."""
+              one_row_per_code: bool = False) -> "Lookups":
+        """Stage the three lookups, with ``one_row_per_code`` without repeated codes."""
         locations = stg_rail_loc_code(rail_loc_code).select(
             F.col("stannox").alias("code"), "description").filter(F.col("code").isNotNull())
         operators = stg_toc(toc).select(
@@ -70,9 +45,6 @@ class Lookups:
             locations = _one_row_per_code(locations)
             operators = _one_row_per_code(operators)
             coordinates = _one_row_per_code(coordinates)
-        if max_broadcast_rows is not None:
-            locations, operators, coordinates = broadcast_all_if_small(
-                [locations, operators, coordinates], max_broadcast_rows)
         return cls(locations=locations, operators=operators, coordinates=coordinates)
 
 
@@ -83,11 +55,21 @@ def _one_row_per_code(df: DataFrame) -> DataFrame:
     return picked.select("code", *[F.col(f"_row.{c}").alias(c) for c in others])
 
 
+def _has_code(code: F.Column, lookup: str) -> F.Column:
+    """Join condition: ``code`` is the lookup's; NULL matches nothing.
+
+    The second equality only matters to a shuffle: it sends each row without a
+    code to a partition of its own choice instead of all to one.
+    """
+    found = F.col(f"{lookup}.code")
+    return (code == found) & (F.coalesce(code, F.xxhash64("t.train_id", "t.planned_timestamp")) == found)
+
+
 def enrich(typed: DataFrame, lookups: Lookups) -> DataFrame:
     """Left-join typed movements to the three lookups.
 
-    Duplicate lookup codes multiply rows, unmatched rows keep NULLs.  The
-    ``<> 0`` guards sit in the join conditions, so guarded rows survive.
+    Duplicate lookup codes multiply rows, unmatched rows keep NULLs.  Code 0
+    of an operator or an original location means that there is none.
     """
     original = lookups.locations.alias("orig")
     location = lookups.locations.alias("loc")
@@ -96,10 +78,10 @@ def enrich(typed: DataFrame, lookups: Lookups) -> DataFrame:
     t = typed.alias("t")
     joined = (
         t
-        .join(original, (F.col("t.original_loc_stanox") == F.col("orig.code")) & (F.col("t.original_loc_stanox") != 0), "left")
-        .join(location, F.col("t.loc_stanox") == F.col("loc.code"), "left")
-        .join(operator, (F.col("t.toc_id") == F.col("op.code")) & (F.col("t.toc_id") != 0), "left")
-        .join(coords, F.col("t.loc_stanox") == F.col("coord.code"), "left")
+        .join(original, _has_code(F.nullif(F.col("t.original_loc_stanox"), F.lit(0)), "orig"), "left")
+        .join(location, _has_code(F.col("t.loc_stanox"), "loc"), "left")
+        .join(operator, _has_code(F.nullif(F.col("t.toc_id"), F.lit(0)), "op"), "left")
+        .join(coords, _has_code(F.col("t.loc_stanox"), "coord"), "left")
     )
     return joined.select(
         *[F.col(f"t.{c}") for c in MOVEMENT_FIELDS],

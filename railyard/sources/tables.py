@@ -7,17 +7,8 @@ import os
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from railyard import schema
-
-# Declared schemas of the tables this package reads, so that a scan never
-# infers types and a stream can be defined over the same folders.
-TABLE_SCHEMAS = {
-    "feed_frames": schema.FEED_FRAME_SCHEMA,
-    "lake_files": schema.LAKE_FILE_SCHEMA,
-    "movement_topic": schema.TOPIC_SCHEMA,
-    "load_manifest": schema.MANIFEST_SCHEMA,
-    "movements": schema.raw_movement_schema(),
-}
+#: Session setting: into how many partitions ``spread`` cuts its input.
+PARSE_PARTITIONS = "railyard.parse.partitions"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -30,22 +21,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan of few, large row groups over every core before CPU-heavy
-    parsing.
+    """``df`` in as many partitions as the setting ``railyard.parse.partitions``
+    names, and unchanged without it.
 
-    Large inputs already arrive as many splits and are returned unchanged;
-    only a scan with fewer partitions than the cluster's default parallelism
-    is redistributed round-robin.
+    Set it where the input is a few large row groups, each of which would be
+    parsed by one core; it costs a shuffle of the whole input.
     """
-    try:
-        parallelism = df.sparkSession.sparkContext.defaultParallelism
-        partitions = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan's own splits.
-        return df
-    if partitions < parallelism:
-        return df.repartition(parallelism)
-    return df
+    partitions = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_parse_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,11 +37,16 @@ def read_parse_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spread(read_table(spark, folder, name))
 
 
-def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
-    """Read table ``name`` if it exists, else None (a missing manifest is empty)."""
+def read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing has been written."""
     try:
-        return spark.read.parquet(table_path(folder, name))
+        return spark.read.parquet(path)
     except AnalysisException as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return None
         raise
+
+
+def read_optional_table(spark: SparkSession, folder: str, name: str) -> DataFrame | None:
+    """Read table ``name`` if it exists, else None (a missing manifest is empty)."""
+    return read_if_present(spark, table_path(folder, name))

@@ -65,23 +65,27 @@ def test_hot_key_is_cut_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan[exchange:]  # the partial limit sits below the shuffle
 
 
-def test_lookups_past_the_bound_use_a_shuffle_join_with_the_same_rows(spark):
-    from railyard.operators import enrich
-    from railyard.sources.tables import read_table
+def test_shuffled_lookups_give_the_same_rows(spark):
     folder = data_dir("sf0.001")
-
-    def lookups(bound):
-        return enrich.Lookups.stage(read_table(spark, folder, "toc"), read_table(spark, folder, "rail_loc_code"),
-                                    read_table(spark, folder, "ukrail_locations"), max_broadcast_rows=bound)
-
-    movements = read_table(spark, folder, "movements")
-    broadcast = enrich.dim_movements(movements, lookups(1_000_000))
+    broadcast = sorted(map(tuple, jobs.dim_movements(spark, folder).collect()), key=repr)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        shuffled = enrich.dim_movements(movements, lookups(10))
+        shuffled = jobs.dim_movements(spark, folder)
         plan = plan_of(shuffled)
         assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
-        assert sorted(map(tuple, shuffled.collect()), key=repr) == sorted(map(tuple, broadcast.collect()), key=repr)
+        assert sorted(map(tuple, shuffled.collect()), key=repr) == broadcast
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+
+
+def test_records_are_decoded_once(spark):
+    plan = plan_of(jobs.decode_records(spark, data_dir("sf0.001")))
+    nodes = plan[:plan.index("(1)")]
+    assert nodes.count("ArrowEvalPython") == 2  # values, and the keys of those that decode
+
+
+def test_messages_are_only_coerced_where_records_are_needed(spark):
+    folder = data_dir("sf0.001")
+    assert "gbtt_timestamp" not in plan_of(jobs.explode_frames(spark, folder))
+    assert "gbtt_timestamp" in plan_of(jobs.coerce_movements(spark, folder))
