@@ -29,28 +29,33 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._plain = Tokenizer.from_file(path)
         self._plain.encode_special_tokens = True
-        self._parted = Tokenizer.from_file(path)
-        special = [(i, t.content) for i, t in self._parted.get_added_tokens_decoder().items() if t.special]
-        self._mark_id, self._mark = special[-1] if special else (None, None)
+        mark = self._plain.encode(" |", add_special_tokens=False).ids
+        # New words are encoded many at a time, told apart by this id.
+        self._mark_id = mark[0] if len(mark) == 1 else None
         # Ids of words that open a text, and of words behind a space (kept without it).
         self._opening: dict[str, bytes] = {}
         self._later: dict[str, bytes] = {}
         #: Ids are below this.
         self.size = self._plain.get_vocab_size()
 
-    def _learn(self, words: set[str], before: str, known: dict[str, bytes]) -> None:
-        joined = [w for w in words if self._mark and "<" not in w]
-        alone = [w for w in words if not self._mark or "<" in w]
-        for word, found in zip(alone, self._plain.encode_batch_fast([before + w for w in alone], add_special_tokens=False)):
+    def _learn_alone(self, words: list[str], before: str, known: dict[str, bytes]) -> None:
+        for word, found in zip(words, self._plain.encode_batch_fast([before + w for w in words], add_special_tokens=False)):
             known[word] = np.array(found.ids, "<u4").tobytes()
+
+    def _learn_later(self, words: set[str]) -> None:
+        joined = [w for w in words if w and "|" not in w and w == w.strip()] if self._mark_id is not None else []
+        self._learn_alone(list(words.difference(joined)), " ", self._later)
         for at in range(0, len(joined), 256):
             part = joined[at: at + 256]
-            text = before + (self._mark + before).join(part)
-            ids = np.array(self._parted.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self._mark_id), ids.size)
+            found = self._plain.encode_batch_fast([" " + " | ".join(part)], add_special_tokens=False)[0]
+            ids = np.array(found.ids, "<u4")
+            ends = np.append(np.flatnonzero(ids == self._mark_id), ids.size).tolist()
+            if len(ends) != len(part):  # another character became the mark
+                self._learn_alone(part, " ", self._later)
+                continue
             data, start = ids.tobytes(), 0
-            for word, end in zip(part, ends.tolist(), strict=True):
-                known[word] = data[4 * start: 4 * end]
+            for word, end in zip(part, ends):
+                self._later[word] = data[4 * start: 4 * end]
                 start = end + 1
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
@@ -60,8 +65,8 @@ class WordEncoder:
         if len(self._later) + len(self._opening) > REMEMBERED:
             self._later.clear()
             self._opening.clear()
-        self._learn(set(opening).difference(self._opening), "", self._opening)
-        self._learn(set().union(*split).difference(self._later), " ", self._later)
+        self._learn_alone(list(set(opening).difference(self._opening)), "", self._opening)
+        self._learn_later(set().union(*split).difference(self._later))
         later = self._later.__getitem__
         return [self._opening[first] + b"".join(map(later, words)) for first, words in zip(opening, split)]
 
