@@ -2,14 +2,18 @@
 
 The kernel compares a word with an insult by the three-letter subsequences they
 share, each weighted down by the letters it skips, so that ``id-iot`` and
-``i.d.i.o.t`` still resemble ``idiot``.  Landmarks are strings typical of toxic
-texts, picked from the labelled ones; a text is described by its greatest
-kernel value with each landmark, put through the Nyström map, and judged by a
-linear machine whose margin is turned into a probability.
+``i.d.i.o.t`` still resemble ``idiot``.  Landmarks are strings more frequent in
+toxic texts than in clean ones, picked from the labelled texts.  A text is
+described by its greatest kernel value with each landmark, which finds a single
+insult, and by the share of further words that resemble the landmark, which
+finds words that clean texts hold too, but less often.  Both are put through the
+Nyström map and judged by a linear machine whose margin is turned into a
+probability.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -30,17 +34,25 @@ LEAST_SHARE = 0.02
 _DECAY = 0.7
 #: Kernel values below this part of a landmark's own are noise.
 _FLOOR = 0.5
+#: A string that clean texts hold too must be more frequent in toxic ones by so many standard errors.
+_LEAST_ERRORS = 4.0
+#: Words above this part of a landmark's own value count in its share, all but the first.
+_CLOSE = 0.9
+#: The share is full when one word of so many counts.
+_WORDS_PER_CLOSE = 30
 _GAPS = [(1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4)]
 _REMEMBERED = 300_000
 _MARKS = re.compile(r"[\W\d_]+")
 _SPELT = re.compile(r"(?<!\S)(?:\S\s+){2,}\S(?!\S)")
 
 
-def words(text: str | None) -> set[str]:
-    """The text's distinct words, also without marks inside; single characters in a row also count as one word."""
+def words(text: str | None) -> Counter[str]:
+    """How often the text has each word, also without marks inside; single characters in a row also count as one word."""
     low = (text or "").lower()
-    found = set(low.split())
-    found.update([_MARKS.sub("", w) for w in found if not w.isalpha()])
+    found = Counter(low.split())
+    for word, n in [(w, n) for w, n in found.items() if not w.isalpha()]:
+        if (plain := _MARKS.sub("", word)) != word:
+            found[plain] += n
     found.update("".join(run.split()) for run in _SPELT.findall(low))
     return found
 
@@ -99,7 +111,7 @@ class Model:
     base: float
 
     def describer(self):
-        """A function from texts to rows of pooled kernel values; it remembers words."""
+        """A function from texts to rows of greatest kernel values and shares of words; it remembers words."""
         known: dict[str, np.ndarray | None] = {}
 
         def describe(texts: list[str | None]) -> np.ndarray:
@@ -113,11 +125,15 @@ class Model:
                 values[values < _FLOOR] = 0
                 for word, row, loud in zip(part, values, values.any(axis=1).tolist()):
                     known[word] = row.copy() if loud else None
-            out = np.zeros((len(texts), len(self.kernel.landmarks)), np.float32)
+            n = len(self.kernel.landmarks)
+            out = np.zeros((len(texts), 2 * n), np.float32)
             for i, some in enumerate(found):
-                loud = [v for w in some if (v := known[w]) is not None]
+                loud = [(v, times) for w, times in some.items() if (v := known[w]) is not None]
                 if loud:
-                    out[i] = np.minimum(np.max(loud, axis=0), 1)
+                    values = np.minimum([v for v, _ in loud], 1)
+                    out[i, :n] = values.max(axis=0)
+                    close = np.array([times for _, times in loud]) @ (values > _CLOSE)
+                    out[i, n:] = np.minimum(np.maximum(close - 1, 0) * (_WORDS_PER_CLOSE / some.total()), 1)
             return out
 
         return describe
@@ -127,32 +143,71 @@ class Model:
         return 1 / (1 + np.exp(-np.clip(self.slope * margin + self.base, -30, 30)))
 
 
+def _grams(word: str) -> set[str]:
+    padded = f" {word} "
+    return {padded[i: i + 5] for i in range(max(1, len(padded) - 4))}
+
+
+def _levels(text: Counter[str], among: set[str] | None = None) -> dict[str, float]:
+    """How much a text uses each string: 1 for once, and 1 more for each doubling."""
+    often: Counter[str] = Counter()
+    for word, n in text.items():
+        if len(word) > 2:
+            for gram in _grams(word) if among is None else _grams(word) & among:
+                often[gram] += n
+    return {g: math.log2(1 + n) for g, n in often.items()}
+
+
 def _landmarks(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Five-letter strings (a space marks a word's edge) that toxic texts hold too often for chance.
+    """Five-letter strings (a space marks a word's edge) that toxic texts use more than chance allows.
 
-    The commonest is taken first and all words with it are set aside, so that
-    the next one stands for another insult.
+    The one with the greatest excess is taken first and all words with it are
+    set aside, so that the next one stands for another insult.
     """
-    def grams(word: str) -> set[str]:
-        padded = f" {word} "
-        return {padded[i: i + 5] for i in range(max(1, len(padded) - 4))}
-
-    bad = [{w: grams(w) for w in words(t) if len(w) > 2} for t, x in zip(texts, toxic) if x]
-    often = Counter(g for text in bad for g in set().union(*text.values()))
-    chance = len(bad) / len(texts)
-    least = max(3.0, LEAST_SHARE * len(bad), np.log(0.01 / max(1, len(often))) / np.log(chance))
-    rare = {g for g, n in often.items() if n >= least}
-    clean = Counter(g for t, x in zip(texts, toxic) if not x for g in set().union(*map(grams, words(t))) & rare)
-    typical = {g for g in rare if clean[g] * chance <= 0.02 * often[g]}
-    left = [[g & typical for g in text.values() if g & typical] for text in bad]
+    n_bad, n_clean = int(toxic.sum()), int((~toxic).sum())
+    held: Counter[str] = Counter()
+    for text, bad in zip(texts, toxic):
+        if bad:
+            held.update(_levels(words(text)).keys())
+    chance = n_bad / len(texts)
+    least = max(3.0, LEAST_SHARE * n_bad, np.log(0.01 / max(1, len(held))) / np.log(chance))
+    common = {g for g, n in held.items() if n >= least}
+    # Texts with the string, sum of levels and sum of their squares, of clean and of toxic texts.
+    sums = {g: ([0, 0.0, 0.0], [0, 0.0, 0.0]) for g in common}
+    for text, bad in zip(texts, toxic):
+        for gram, level in _levels(words(text), common).items():
+            of = sums[gram][int(bad)]
+            of[0] += 1
+            of[1] += level
+            of[2] += level * level
+
+    def typical(of: np.ndarray) -> bool:
+        mean = of[:, 1] / (n_clean, n_bad)
+        error = math.sqrt(((of[:, 2] / (n_clean, n_bad) - mean ** 2) / (n_clean, n_bad)).sum())
+        return of[0, 0] * chance <= 0.02 * of[1, 0] or mean[1] - mean[0] > _LEAST_ERRORS * error
+
+    chosen = {g for g, of in sums.items() if typical(np.array(of))}
+    left = [(1.0 if bad else -n_bad / n_clean, {w: n for w, n in words(text).items() if len(w) > 2 and _grams(w) & chosen})
+            for text, bad in zip(texts, toxic)]
+    excess: Counter[str] = Counter()
+    for sign, text in left:
+        for gram, level in _levels(text, chosen).items():
+            excess[gram] += sign * level
     out: list[str] = []
     while len(out) < LANDMARKS:
-        counts = Counter(g for text in left for g in set().union(*text))
-        best = max(counts, key=lambda g: (counts[g], g), default=None)
-        if best is None or counts[best] < least:
+        best = max(excess, key=lambda g: (excess[g], g), default=None)
+        if best is None or excess[best] < least:
             break
         out.append(best)
-        left = [[g for g in text if best not in g] for text in left]
+        for i, (sign, text) in enumerate(left):
+            rest = {w: n for w, n in text.items() if best not in f" {w} "}
+            if len(rest) < len(text):
+                for gram, level in _levels(text, chosen).items():
+                    excess[gram] -= sign * level
+                for gram, level in _levels(rest, chosen).items():
+                    excess[gram] += sign * level
+                left[i] = sign, rest
+        del excess[best]
     return out
 
 
@@ -185,7 +240,8 @@ def trained(labelled: DataFrame) -> Model:
     between = kernel.between()
     scale = np.sqrt(np.diag(between))
     values, vectors = np.linalg.eigh(between / np.outer(scale, scale))
-    model = Model(kernel, vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T, np.zeros(len(found) + 1), 1.0, 0.0)
+    nystrom = vectors @ np.diag(1 / np.sqrt(np.maximum(values, 0.05))) @ vectors.T
+    model = Model(kernel, np.kron(np.eye(2), nystrom), np.zeros(2 * len(found) + 1), 1.0, 0.0)
     described, y = model.describer()(texts), np.where(toxic, 1.0, -1.0)
     model.weights = _machine(described @ model.nystrom, y)
     margin = described @ model.nystrom @ model.weights[:-1] + model.weights[-1]

@@ -66,6 +66,23 @@ def test_toxicity_of_gapped_insults(spark):
     assert sum(a == b for a, b in held) / len(held) > 0.97
 
 
+def test_toxicity_of_words_that_clean_texts_hold_less_often(spark):
+    # Invented texts: words that begin with a made-up stem stand five times in toxic texts and once in half of the clean ones.
+    rng = random.Random(2)
+    word = lambda: "".join(rng.choice("aeinorstl") for _ in range(rng.randrange(2, 8)))
+    rows, labels = [], []
+    for i in range(900):
+        toxic = i % 6 == 0
+        text = [word() for _ in range(100)] + ["vumpig" + word() for _ in range(5 if toxic else i % 2)]
+        rng.shuffle(text)
+        rows.append((i, " ".join(text)))
+        labels.append((i, int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = toxicity.toxicity(docs, spark.createDataFrame(labels, "doc_id long, toxic int")).where("held_out").collect()
+    found = [r.predicted for r in got if r.doc_id % 6 == 0]
+    assert sum(found) / len(found) > 0.9 and sum(r.predicted for r in got if r.doc_id % 6) <= 2
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "text"), (2, None)], "doc_id long, text string")
     labels = spark.createDataFrame([], "doc_id long, toxic int")
