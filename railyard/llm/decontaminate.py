@@ -4,10 +4,12 @@ Texts become *templates*: numbers, units of measure and names (capitalised
 words inside a sentence) turn into typed placeholders, other words are
 lower-cased.  Windows of eight template words are hash-joined between
 benchmark and corpus.  Windows that match at one distance between the two
-texts belong together; what stands in the placeholders must then translate
-consistently: one value of the question always meets the same value of the
-document.  A document is contaminated if such windows cover 13 words of a
-question, or nearly all words of a shorter one.
+texts belong together.  Where they hold other values than the question, these
+must translate consistently: one value of the question always meets the same
+value of the document.  A document is contaminated if such windows cover 13
+words of a question, or nearly all words of a shorter one.  If the values do
+not translate, so many words in a row with the question's own values still
+count.
 
 A filter of fixed size, made from the benchmark's hashes, keeps most corpus
 windows from the join; what it lets through by chance, the join removes.
@@ -138,6 +140,23 @@ def _covered(places: Column, size: Column) -> Column:
     return F.aggregate(steps, F.lit(0).cast("long"), lambda a, b: a + b)
 
 
+def _longest(places: Column, size: Column) -> Column:
+    """How many words in a row windows of ``size`` words at the sorted ``places`` cover at most."""
+    start = F.struct(F.lit(0).cast("long").alias("first"), F.lit(0).cast("long").alias("end"), F.lit(0).cast("long").alias("best"))
+
+    def add(run: Column, place: Column) -> Column:
+        first = F.when(place <= run["end"], run["first"]).otherwise(place)
+        end = place + size
+        return F.struct(first.alias("first"), end.alias("end"), F.greatest(run["best"], end - first).alias("best"))
+
+    return F.aggregate(places, start, add, lambda run: run["best"])
+
+
+def _consistent(pairs: Column) -> Column:
+    """Whether every value asked for meets one value only in the distinct ``pairs``."""
+    return F.size(pairs) == F.size(F.array_distinct(F.transform(pairs, lambda p: p["asked"])))
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """(doc_id, tag, item_id, covered_words, item_words, changed) for each question that a document holds.
 
@@ -168,17 +187,23 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     together = (found.join(question, "hash")
                 .select("doc_id", "tag", "item_id", "item_tag", "item_words", "size", "item_place",
                         (F.col("place") - F.col("item_place")).alias("shift"), pairs.alias("pairs"))
+                .withColumn("altered", F.exists("pairs", lambda p: p["asked"] != p["given"]))
                 .groupBy("doc_id", "tag", "item_id", "item_tag", "item_words", "size", "shift")
                 .agg(F.sort_array(F.collect_set("item_place")).alias("places"),
-                     F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs")))
-    consistent = F.size("pairs") == F.size(F.array_distinct(F.transform("pairs", lambda p: p["asked"])))
+                     F.sort_array(F.collect_set(F.when(~F.col("altered"), F.col("item_place")))).alias("own_places"),
+                     F.array_distinct(F.flatten(F.collect_set(F.when(F.col("altered"), F.col("pairs"))))).alias("pairs")))
+
+    def match(words: Column, verbatim: Column) -> Column:
+        return F.struct(words.alias("covered_words"), "item_words", verbatim.alias("verbatim"))
+
+    matches = F.array(
+        match(_longest(F.col("own_places"), F.col("size")), F.lit(True)),
+        F.when(_consistent(F.col("pairs")), match(_covered(F.col("places"), F.col("size")), F.size("pairs") == 0)))
     enough = F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * 0.8))
-    return (together.where(consistent)
-            .withColumn("covered_words", _covered(F.col("places"), F.col("size")))
-            .where(F.col("covered_words") >= enough)
+    return (together.withColumn("match", F.array_max(matches))
+            .where(F.col("match.covered_words") >= enough)
             .groupBy("doc_id", "tag", "item_id")
-            .agg(F.max(F.struct("covered_words", "item_words",
-                                F.forall("pairs", lambda p: p["asked"] == p["given"]).alias("verbatim"))).alias("best"))
+            .agg(F.max("match").alias("best"))
             .select("doc_id", "tag", "item_id", "best.covered_words", "best.item_words", (~F.col("best.verbatim")).alias("changed")))
 
 

@@ -49,6 +49,21 @@ def test_inconsistent_values_are_no_match(spark):
     assert found == {}
 
 
+def _holds(spark, question, text):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, question)], "item_id long, text string")
+    return [r.changed for r in decontaminate.contaminated(docs, items).collect()]
+
+
+def test_one_inconsistent_value_does_not_hide_a_copy(spark):
+    # Invented question: 5 stands close together and far apart.
+    question = ("the baker sells 5 loaves and 5 rolls before noon and then walks along the river to the old mill where "
+                "he buys flour for the next day and counts what is left in his purse")
+    assert _holds(spark, question, question.replace("5 rolls", "7 rolls")) == [False]
+    far = question + " which is 5 coins"
+    assert _holds(spark, far, far.replace("5 coins", "7 coins")) == [True]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
