@@ -1,8 +1,9 @@
 """Find benchmark questions in a corpus, also with other numbers and names.
 
 Texts become *templates*: numbers, units of measure and names (capitalised
-words inside a sentence) turn into typed placeholders, other words are
-lower-cased.  Windows of eight template words are hash-joined between
+words) turn into typed placeholders, other words are lower-cased.  A capitalised
+word that opens a sentence may be a name or not, so windows with such words are
+read both ways.  Windows of eight template words are hash-joined between
 benchmark and corpus.  Windows that match at one distance between the two
 texts belong together.  Where they hold other values than the question, these
 must translate consistently: one value of the question always meets the same
@@ -56,18 +57,18 @@ class _Codes(dict):
         return code
 
 
-def template(text: str | None, codes: _Codes, opening: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """(template words, the values that they stand for; 0 for ordinary words).
-
-    ``opening``: whether the text's first word opens a sentence.
-    """
+def _read(text: str | None, codes: _Codes) -> np.ndarray:
     tokens = _TOKEN.findall(text or "")
-    found = np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
+    return np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens))
+
+
+def _template(found: np.ndarray, names_open: bool) -> tuple[np.ndarray, np.ndarray]:
     kind = found & _KINDS
-    opens = np.full(found.size, opening)
-    opens[1:] = kind[:-1] == _STOP
-    # A capital says nothing at the start of a sentence, nor does the unit "in" or "a" away from a number.
-    kind[(kind == _NAME) & opens] = _WORD
+    if not names_open:
+        opens = np.ones(found.size, bool)
+        opens[1:] = kind[:-1] == _STOP
+        kind[(kind == _NAME) & opens] = _WORD
+    # The unit "in" or "a" is an ordinary word away from a number.
     counted = np.zeros(found.size, bool)
     counted[1:] = kind[:-1] == _NUMBER
     kind[(kind == _UNIT) & ~counted] = _WORD
@@ -76,29 +77,48 @@ def template(text: str | None, codes: _Codes, opening: bool = True) -> tuple[np.
     return np.where(kind == _WORD, seq.mixed(words), kind), np.where(kind == _WORD, np.uint64(0), value)
 
 
-def _windows(text: str | None, codes: _Codes, lengths: list[int], opening: bool = True):
-    """(length, first words, hashes, values) of the template windows with enough ordinary words."""
-    words, values = template(text, codes, opening)
-    for length in lengths:
+def template(text: str | None, codes: _Codes, names_open: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """(template words, the values that they stand for; 0 for ordinary words).
+
+    ``names_open``: whether capitalised words that open a sentence are names.
+    """
+    return _template(_read(text, codes), names_open)
+
+
+def _windows(text: str | None, codes: _Codes, lengths: list[int]):
+    """(length, first words, hashes, values, plain) of the template windows with enough ordinary words.
+
+    Windows with a capitalised sentence opening come twice, the second time
+    with it as a name; only the first are ``plain``.
+    """
+    found = _read(text, codes)
+    _, ordinary = _template(found, False)
+    for plain in (True, False):
+        words, values = _template(found, not plain)
         literal = np.append(0, np.cumsum(values == 0))
-        for low in range(0, words.size - length + 1, seq.PIECE):
-            part = words[low: low + seq.PIECE + length - 1]
-            at = np.arange(part.size - length + 1)
-            hashes = seq.mixed(seq.stretch_hash(seq.prefix_hashes(part), at, at + length)) + np.uint64(length)
-            rich = literal[low + at + length] - literal[low + at] >= min(LEAST_LITERALS, length)
-            yield length, low + at[rich], hashes[rich], values
+        other = np.append(0, np.cumsum(values != ordinary))
+        if not plain and not other[-1]:
+            return
+        for length in lengths:
+            for low in range(0, words.size - length + 1, seq.PIECE):
+                part = words[low: low + seq.PIECE + length - 1]
+                at = np.arange(part.size - length + 1)
+                hashes = seq.mixed(seq.stretch_hash(seq.prefix_hashes(part), at, at + length)) + np.uint64(length)
+                kept = literal[low + at + length] - literal[low + at] >= min(LEAST_LITERALS, length)
+                if not plain:
+                    kept &= other[low + at + length] > other[low + at]
+                yield length, low + at[kept], hashes[kept], values, plain
 
 
 def _emit(id_name: str, lengths: list[int], filter_: np.ndarray | None):
-    """Rows of template windows; those of questions (without a filter) also as they look inside a sentence."""
-    openings = (True, False) if filter_ is None else (True,)
+    """Rows of template windows, with a filter only of those that pass it."""
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _Codes()
         for batch in batches:
-            rows, hashes, places, sizes, slots, totals = [], [], [], [], [], []
+            rows, hashes, places, sizes, slots, totals, plains = [], [], [], [], [], [], []
             for row, text in enumerate(batch.column("text").to_pylist()):
-                for length, at, h, values in (w for o in openings for w in _windows(text, codes, lengths, o)):
+                for length, at, h, values, plain in _windows(text, codes, lengths):
                     if filter_ is not None:
                         bit = h >> np.uint64(_REST_BITS)
                         hit = (filter_[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
@@ -108,19 +128,21 @@ def _emit(id_name: str, lengths: list[int], filter_: np.ndarray | None):
                     places.append(at)
                     sizes += [length] * at.size
                     totals += [values.size] * at.size
+                    plains += [plain] * at.size
                     slots += [values[a: a + length].view(np.int64) for a in at]
             if rows:
                 keys = batch.select([id_name, "tag"]).take(pa.array(rows))
                 yield pa.RecordBatch.from_arrays(
                     [*keys.columns, pa.array(np.concatenate(hashes).view(np.int64)), pa.array(np.concatenate(places)),
-                     pa.array(sizes, pa.int32()), pa.array(totals, pa.int64()), pa.array(slots, pa.list_(pa.int64()))],
-                    names=[id_name, "tag", "hash", "place", "size", "words", "slots"])
+                     pa.array(sizes, pa.int32()), pa.array(totals, pa.int64()), pa.array(slots, pa.list_(pa.int64())),
+                     pa.array(plains, pa.bool_())],
+                    names=[id_name, "tag", "hash", "place", "size", "words", "slots", "plain"])
     return emit
 
 
 def _schema(df: DataFrame, id_name: str) -> str:
     return (f"{id_name} {df.schema[id_name].dataType.simpleString()}, tag long, hash long, place long, size int, words long, "
-            "slots array<long>")
+            "slots array<long>, plain boolean")
 
 
 def _filter(windows: DataFrame) -> np.ndarray:
@@ -181,23 +203,31 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("tag"), "text")
     found = rows.mapInArrow(_emit("doc_id", lengths, _filter(asked)), _schema(rows, "doc_id"))
     question = asked.select("hash", "item_id", F.col("tag").alias("item_tag"), F.col("place").alias("item_place"),
-                            F.col("words").alias("item_words"), F.col("slots").alias("item_slots"))
+                            F.col("words").alias("item_words"), F.col("slots").alias("item_slots"),
+                            F.col("plain").alias("item_plain"))
     # Every word of the question's slots with the word that the document has there, as pairs.
     pairs = F.filter(F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("given")), lambda s: s["asked"] != 0)
     together = (found.join(question, "hash")
                 .select("doc_id", "tag", "item_id", "item_tag", "item_words", "size", "item_place",
-                        (F.col("place") - F.col("item_place")).alias("shift"), pairs.alias("pairs"))
+                        (F.col("place") - F.col("item_place")).alias("shift"), pairs.alias("pairs"),
+                        (F.col("plain") & F.col("item_plain")).alias("plain"))
                 .withColumn("altered", F.exists("pairs", lambda p: p["asked"] != p["given"]))
                 .groupBy("doc_id", "tag", "item_id", "item_tag", "item_words", "size", "shift")
                 .agg(F.sort_array(F.collect_set("item_place")).alias("places"),
                      F.sort_array(F.collect_set(F.when(~F.col("altered"), F.col("item_place")))).alias("own_places"),
-                     F.array_distinct(F.flatten(F.collect_set(F.when(F.col("altered"), F.col("pairs"))))).alias("pairs")))
+                     F.sort_array(F.collect_set(F.when(F.col("plain") | ~F.col("altered"), F.col("item_place")))).alias("plain_places"),
+                     F.array_distinct(F.flatten(F.collect_set(F.when(F.col("altered"), F.col("pairs"))))).alias("pairs"),
+                     F.array_distinct(F.flatten(F.collect_set(F.when(F.col("plain") & F.col("altered"), F.col("pairs")))))
+                     .alias("plain_pairs")))
 
     def match(words: Column, verbatim: Column) -> Column:
         return F.struct(words.alias("covered_words"), "item_words", verbatim.alias("verbatim"))
 
+    # Other opening words, such as "This" for "The", must not spoil what matches without them.
     matches = F.array(
         match(_longest(F.col("own_places"), F.col("size")), F.lit(True)),
+        F.when(_consistent(F.col("plain_pairs")),
+               match(_covered(F.col("plain_places"), F.col("size")), F.size("plain_pairs") == 0)),
         F.when(_consistent(F.col("pairs")), match(_covered(F.col("places"), F.col("size")), F.size("pairs") == 0)))
     enough = F.least(F.lit(LEAST_WORDS), F.ceil(F.col("item_words") * 0.8))
     return (together.withColumn("match", F.array_max(matches))

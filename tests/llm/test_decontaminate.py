@@ -64,6 +64,14 @@ def test_one_inconsistent_value_does_not_hide_a_copy(spark):
     assert _holds(spark, far, far.replace("5 coins", "7 coins")) == [True]
 
 
+def test_names_that_open_sentences(spark):
+    # Invented word problems.
+    for question in ("Anna has 12 apples. Anna gives Tom 5 apples. How many apples does Anna have?",
+                     "Anna picks 12 red apples in the garden. Anna then gives 5 apples away. How many apples are left?"):
+        assert _holds(spark, question, "It is late. " + question.replace("Anna", "Maria")) == [True]
+        assert _holds(spark, question, "It is late. " + question) == [False]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
