@@ -32,7 +32,7 @@ from railyard.session import written
 
 WINDOW_WORDS = 8
 LEAST_WORDS = 13
-#: A window must have so many words that are no placeholders.
+#: Windows with fewer words that are no placeholders match only with the same values.
 LEAST_LITERALS = 4
 _TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?\n]")
 _UNITS = frozenset("mm cm m km in ft yd mi g kg mg lb oz t l ml cl s ms min h hr hrs sec secs hz khz mhz ghz w kw kwh v a j kj "
@@ -86,27 +86,30 @@ def template(text: str | None, codes: _Codes, names_open: bool = False) -> tuple
 
 
 def _windows(text: str | None, codes: _Codes, lengths: list[int]):
-    """(length, first words, hashes, values, plain) of the template windows with enough ordinary words.
+    """(length, first words, hashes, values, plain) of the template windows.
 
-    Windows with a capitalised sentence opening come twice, the second time
+    Hashes of windows with few ordinary words include their values.  Windows with a capitalised sentence opening come twice, the second time
     with it as a name; only the first are ``plain``.
     """
     found = _read(text, codes)
     _, ordinary = _template(found, False)
     for plain in (True, False):
         words, values = _template(found, not plain)
+        exact = np.where(values == 0, words, values)
         literal = np.append(0, np.cumsum(values == 0))
         other = np.append(0, np.cumsum(values != ordinary))
         if not plain and not other[-1]:
             return
         for length in lengths:
             for low in range(0, words.size - length + 1, seq.PIECE):
-                part = words[low: low + seq.PIECE + length - 1]
-                at = np.arange(part.size - length + 1)
-                hashes = seq.mixed(seq.stretch_hash(seq.prefix_hashes(part), at, at + length)) + np.uint64(length)
-                kept = literal[low + at + length] - literal[low + at] >= min(LEAST_LITERALS, length)
-                if not plain:
-                    kept &= other[low + at + length] > other[low + at]
+                upto = low + seq.PIECE + length - 1
+                at = np.arange(min(upto, words.size) - low - length + 1)
+                rich = literal[low + at + length] - literal[low + at] >= min(LEAST_LITERALS, length)
+                hashes = seq.stretch_hash(seq.prefix_hashes(words[low:upto]), at, at + length)
+                if not rich.all():
+                    hashes[~rich] = seq.stretch_hash(seq.prefix_hashes(exact[low:upto]), at[~rich], at[~rich] + length)
+                hashes = seq.mixed(hashes) + np.uint64(length)
+                kept = np.full(at.size, plain) | (other[low + at + length] > other[low + at])
                 yield length, low + at[kept], hashes[kept], values, plain
 
 

@@ -72,6 +72,13 @@ def test_names_that_open_sentences(spark):
         assert _holds(spark, question, "It is late. " + question) == [False]
 
 
+def test_copies_with_few_ordinary_words(spark):
+    # Invented sums.
+    for question in ("Add 12, 15, 18, 21, 24 and 27.", "What is 7 plus 5?"):
+        assert _holds(spark, question, "Try this. " + question + " Then go on.") == [False]
+        assert _holds(spark, question, question.replace("7", "8")) == []
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")
