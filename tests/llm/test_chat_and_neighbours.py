@@ -28,6 +28,17 @@ def test_only_maximal_conversations_stay(spark):
     assert text == "<|user|>\na < |end|> b\n<|end|>\n<|unknown|>\nx\n<|end|>\n"
 
 
+def test_a_long_conversation_is_rendered_in_parts(spark, monkeypatch):
+    # Made-up chat turns; most have no conversation id and share one turn number.
+    monkeypatch.setattr(chat, "PART_CHARACTERS", 1000)
+    rows = [(None, 0, "user", f"line {i:05}") for i in range(3000)] + [(1, 0, "user", "line 00000"), (2, 0, "user", "other")]
+    got = chat.maximal_conversations(spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()
+    parts = sorted((r for r in got if r.conv_id is None), key=lambda r: r.part)
+    assert [r.part for r in parts] == list(range(30)) and {r.n_turns for r in parts} == {3000}
+    assert "".join(r.text for r in parts) == "".join(f"<|user|>\nline {i:05}\n<|end|>\n" for i in range(3000))
+    assert [(r.conv_id, r.part) for r in got if r.conv_id is not None] == [(2, 0)]
+
+
 def test_nearest_vectors(spark):
     rng = np.random.default_rng(3)
     x = rng.normal(size=(1500, 24))
