@@ -13,6 +13,7 @@ from railyard.llm import (
     language_id,
     neighbours,
     packing,
+    quality_rules,
     simhash,
     suffix_dedup,
     suffix_trees,
@@ -76,3 +77,8 @@ def rendered_conversations(spark: SparkSession, folder: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's toxicity, learnt from the labels that are not held out."""
     return toxicity.toxicity(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's quality measures, and whether it passes the rules and survives the removal of its host's boilerplate."""
+    return quality_rules.verdicts(read_table(spark, folder, "documents"))
