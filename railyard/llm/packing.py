@@ -26,7 +26,7 @@ from railyard.llm.token_ids import END_ID, encoder
 
 TIERS = (256, 512, 1024, 2048)
 STEP_TOKENS = 1 << 16
-#: Documents of a tier that wait to be packed.
+#: So many documents of a tier wait to be packed, or more where they are too short for a sequence.
 _POOL = 64
 
 
@@ -69,9 +69,12 @@ class _Packer:
             start += longest
         if start < total:
             self._hold(self._piece(key, start, ids[4 * start:], total))
+        ready = 0
         for tier in self.tiers:
-            while len(self.pools[tier]) > _POOL:
+            ready += self.waiting[tier]
+            while len(self.pools[tier]) > _POOL and ready >= tier:
                 self._fill(tier)
+                ready -= tier
 
     def _fill(self, tier: int) -> None:
         """One full sequence of ``tier``; the pools of it and shorter tiers hold enough."""
