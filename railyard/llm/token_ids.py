@@ -1,77 +1,101 @@
-"""Token ids of texts by a ``tokenizers`` file, with each distinct word encoded once.
+"""Token ids of texts by a ``tokenizers`` file.
 
-Both byte-level and word-end BPE vocabularies split a text before a single
-space that stands between other characters, so the text's ids are those of its
-words, each with its leading space, one after the other.
+Byte-pair merges of the two common kinds of vocabulary, byte-level and with word
+ends, run in ``tiktoken``, which takes a fraction of the time and gives the same
+ids.  Its ranks are made from the merges in the file.  A vocabulary with word
+ends drops white space, so one space behind each word can stand for its end.
+Other kinds of files, and texts that ``tiktoken`` is slow at, go to ``tokenizers``.
 """
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import unicodedata
+from collections.abc import Callable
 from functools import cache
 
 import numpy as np
+import regex
+import tiktoken
 from tokenizers import Tokenizer
 
 #: Ends every document.
 END_ID = 1
-#: Words that a worker process remembers.
-REMEMBERED = 500_000
-_LOOSE = re.compile(r" \s|\s ")
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+#: Merging takes time that grows with the square of a word's length, so texts with longer runs go to ``tokenizers``.
+_LONGEST_RUN = 2000
+_LONG_SPACE = re.compile(r"\s{%d}" % _LONGEST_RUN)
 
+_BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_WORD_ENDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: White space other than the space itself.
+_OTHER_SPACE = re.compile(r"[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+#: Characters that libraries may classify differently, as Unicode got them lately, all stand here.
+_NEWER = re.compile(r"[\u0530-\U0010ffff]")
+#: Everything but letters that forms a word of its own.
+_NO_LETTERS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+")
 
-class WordEncoder:
+
+def _byte_of_character() -> dict[str, int]:
+    """Byte-level vocabularies write printable bytes as themselves and the others as characters from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _spaced(text: str) -> str:
+    """``text`` as a vocabulary with word ends sees it, each word with a space behind it."""
+    # Capital sigma becomes the same letter everywhere, also at the end of a word.
+    lower = _OTHER_SPACE.sub(" ", unicodedata.normalize("NFC", text)).replace("Σ", "σ").lower()
+    return _NO_LETTERS.sub(r" \g<0> ", lower) + " "
+
+
+class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens are ordinary text."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._plain = Tokenizer.from_file(path)
         self._plain.encode_special_tokens = True
-        mark = self._plain.encode(" |", add_special_tokens=False).ids
-        # New words are encoded many at a time, told apart by this id.
-        self._mark_id = mark[0] if len(mark) == 1 else None
-        # Ids of words that open a text, and of words behind a space (kept without it).
-        self._opening: dict[str, bytes] = {}
-        self._later: dict[str, bytes] = {}
         #: Ids are below this.
         self.size = self._plain.get_vocab_size()
+        self._prepare: Callable[[str], str] | None = None
+        file = json.loads(self._plain.to_str())
+        steps = file["pre_tokenizer"] or {}
+        steps = steps.get("pretokenizers", [steps])
+        if [s.get("type") for s in steps] == ["ByteLevel"] and steps[0]["use_regex"] and not steps[0]["add_prefix_space"] and not file["normalizer"]:
+            self._prepare, self._merges = str, self._ranked(file["model"], "", _BYTE_LEVEL)
+        elif [s.get("pattern", {}).get("Regex") for s in steps] == [_WORD_ENDS, None] and file["model"]["end_of_word_suffix"]:
+            self._prepare, self._merges = _spaced, self._ranked(file["model"], file["model"]["end_of_word_suffix"], "[^ ]+ ")
+
+    def _ranked(self, model: dict, end: str, pattern: str) -> tiktoken.Encoding:
+        """The merges of ``model`` in their order; ``_ids`` has the vocabulary's id for each rank."""
+        byte, vocabulary = _byte_of_character(), model["vocab"]
+
+        def data(token: str) -> bytes:
+            word_end = bool(end) and token.endswith(end)
+            return bytes(byte[c] for c in (token[: -len(end)] if word_end else token)) + b" " * word_end
+
+        tokens = [*byte, *(c + end for c in byte if end), *("".join(pair) for pair in model["merges"])]
+        ranks: dict[bytes, int] = {}
+        for rank, token in enumerate(tokens):
+            ranks.setdefault(data(token), rank)
+        self._ids = np.array([vocabulary[t] for t in tokens], "<u4")
+        return tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
-    def _learn_alone(self, words: list[str], before: str, known: dict[str, bytes]) -> None:
-        for word, found in zip(words, self._plain.encode_batch_fast([before + w for w in words], add_special_tokens=False)):
-            known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def _learn_later(self, words: set[str]) -> None:
-        joined = [w for w in words if w and "|" not in w and w == w.strip()] if self._mark_id is not None else []
-        self._learn_alone(list(words.difference(joined)), " ", self._later)
-        for at in range(0, len(joined), 256):
-            part = joined[at: at + 256]
-            found = self._plain.encode_batch_fast([" " + " | ".join(part)], add_special_tokens=False)[0]
-            ids = np.array(found.ids, "<u4")
-            ends = np.append(np.flatnonzero(ids == self._mark_id), ids.size).tolist()
-            if len(ends) != len(part):  # another character became the mark
-                self._learn_alone(part, " ", self._later)
-                continue
-            data, start = ids.tobytes(), 0
-            for word, end in zip(part, ends):
-                self._later[word] = data[4 * start: 4 * end]
-                start = end + 1
+    def _encoded(self, text: str) -> bytes:
+        if (self._prepare is None or max(map(len, text.split()), default=0) > _LONGEST_RUN or _LONG_SPACE.search(text)
+                or self._prepare is _spaced and _NEWER.search(text) and "Cn" in map(unicodedata.category, set(text))):
+            return np.array(self._plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self._ids[self._merges.encode_ordinary(self._prepare(text))].tobytes() if text else b""
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; null counts as empty."""
-        split = [_CUT.split(t) if _LOOSE.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        opening = [words.pop(0) for words in split]
-        if len(self._later) + len(self._opening) > REMEMBERED:
-            self._later.clear()
-            self._opening.clear()
-        self._learn_alone(list(set(opening).difference(self._opening)), "", self._opening)
-        self._learn_later(set().union(*split).difference(self._later))
-        later = self._later.__getitem__
-        return [self._opening[first] + b"".join(map(later, words)) for first, words in zip(opening, split)]
+        return [self._encoded(t or "") for t in texts]
 
 
 @cache
-def encoder(path: str) -> WordEncoder:
-    """This process's encoder for ``path``; tasks that follow each other share what it knows."""
-    return WordEncoder(path)
+def encoder(path: str) -> TextEncoder:
+    """This process's encoder for ``path``, which tasks that follow each other share."""
+    return TextEncoder(path)

@@ -6,6 +6,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -14,17 +15,22 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from railyard.llm import packing, token_files
-from railyard.llm.token_ids import WordEncoder
+from railyard.llm.token_ids import TextEncoder
 
 BYTES = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-ENCODERS = {p: WordEncoder(p) for p in (BYTES, WORDS)}
+ENCODERS = {p: TextEncoder(p) for p in (BYTES, WORDS)}
 
 
-def _whole(path, text):
+@cache
+def _plain(path):
     plain = Tokenizer.from_file(path)
     plain.encode_special_tokens = True
-    return plain.encode(text or "", add_special_tokens=False).ids
+    return plain
+
+
+def _whole(path, text):
+    return _plain(path).encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
@@ -41,6 +47,14 @@ def test_ids_equal_those_of_the_whole_text(path):
     check()
 
 
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+def test_ids_of_long_runs_and_of_every_alphabet(path):
+    """Also characters of the newest Unicode versions, and words and spaces of thousands of characters."""
+    texts = [f"A{chr(c)}b {chr(c)}{chr(c)} 1{chr(c)}" for c in range(1, 0x110000, 97) if not 0xD800 <= c < 0xE000]
+    texts += ["x" * 5000 + " y", "a" + " " * 5000 + "b", "é" * 1999, "-" * 3000, "\u1c89 \ua7cb", "İΣ ΑΣ ας", "'tis it's ,'s ''s 12²½"]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in ENCODERS[path].encode(texts)] == [_whole(path, t) for t in texts]
+
+
 def _docs(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choice("aeinorst") for _ in range(rng.randrange(1, 9)))
@@ -79,6 +93,18 @@ def test_packing_places_every_id_once(spark):
     assert short <= 3
 
 
+@pytest.mark.parametrize("text", [None, "", "ok", "three short words"])
+def test_packing_many_short_texts(spark, text):
+    n = len(_whole(BYTES, text)) + 1
+    docs = spark.createDataFrame([(i, text) for i in range(700)], "doc_id long, text string").coalesce(1)
+    got = packing.packed(docs, BYTES).collect()
+    assert sum(r.length for r in got) == 700 * n and {r.doc_id for r in got} == set(range(700))
+    ends = defaultdict(int)
+    for r in got:
+        ends[r.sequence_id, r.tier] += r.length
+    assert sum(filled < tier for (_, tier), filled in ends.items()) <= 1
+
+
 def test_token_files_round_trip(spark):
     rows, docs = _docs(spark)
     got = sorted(map(tuple, token_files.written_and_read(docs, WORDS).collect()), key=lambda r: r[1])
