@@ -25,7 +25,6 @@ from tokenizers import Tokenizer
 END_ID = 1
 #: Merging takes time that grows with the square of a word's length, so texts with longer runs go to ``tokenizers``.
 _LONGEST_RUN = 2000
-_LONG_SPACE = re.compile(r"\s{%d}" % _LONGEST_RUN)
 
 _BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _WORD_ENDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -34,7 +33,7 @@ _OTHER_SPACE = re.compile(r"[\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\
 #: Characters that libraries may classify differently, as Unicode got them lately, all stand here.
 _NEWER = re.compile(r"[\u0530-\U0010ffff]")
 #: Everything but letters that forms a word of its own.
-_NO_LETTERS = regex.compile(r"'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+")
+_NO_LETTERS = regex.compile(r"(?=[^\p{L}\s])(?:'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+)")
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -51,6 +50,12 @@ def _spaced(text: str) -> str:
     return _NO_LETTERS.sub(r" \g<0> ", lower) + " "
 
 
+def _has_long_run(text: str) -> bool:
+    """Whether words or spaces may go on for ``_LONGEST_RUN`` characters: such a run fills a block of half that size."""
+    half = _LONGEST_RUN // 2
+    return any(text.find(" ", at, at + half) < 0 or text[at: at + half].isspace() for at in range(0, len(text) - half + 1, half))
+
+
 class TextEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids; strings of special tokens are ordinary text."""
 
@@ -85,7 +90,7 @@ class TextEncoder:
         return tiktoken.Encoding("merges", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
     def _encoded(self, text: str) -> bytes:
-        if (self._prepare is None or max(map(len, text.split()), default=0) > _LONGEST_RUN or _LONG_SPACE.search(text)
+        if (self._prepare is None or _has_long_run(text)
                 or self._prepare is _spaced and _NEWER.search(text) and "Cn" in map(unicodedata.category, set(text))):
             return np.array(self._plain.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
         return self._ids[self._merges.encode_ordinary(self._prepare(text))].tobytes() if text else b""
