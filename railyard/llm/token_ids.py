@@ -36,7 +36,7 @@ _NEWER = re.compile(r"[\u0530-\U0010ffff]")
 _NO_LETTERS = regex.compile(r"(?=[^\p{L}\s])(?:'(?:s|t|re|ve|m|ll|d)|\p{N}|[^\s\p{L}\p{N}]+)")
 
 
-def _byte_of_character() -> dict[str, int]:
+def byte_of_character() -> dict[str, int]:
     """Byte-level vocabularies write printable bytes as themselves and the others as characters from U+0100 on."""
     printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
     others = [b for b in range(256) if b not in printable]
@@ -76,7 +76,7 @@ class TextEncoder:
 
     def _ranked(self, model: dict, end: str, pattern: str) -> tiktoken.Encoding:
         """The merges of ``model`` in their order; ``_ids`` has the vocabulary's id for each rank."""
-        byte, vocabulary = _byte_of_character(), model["vocab"]
+        byte, vocabulary = byte_of_character(), model["vocab"]
 
         def data(token: str) -> bytes:
             word_end = bool(end) and token.endswith(end)
