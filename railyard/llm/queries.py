@@ -17,6 +17,7 @@ from railyard.llm import (
     simhash,
     suffix_dedup,
     suffix_trees,
+    token_alignment,
     token_files,
     toxicity,
 )
@@ -59,6 +60,11 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.written_and_read(read_table(spark, folder, "documents"), tokenizer("word_bpe_49k.json"))
 
 
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document's tokens by a byte-level and by a piece vocabulary face each other."""
+    return token_alignment.alignments(read_table(spark, folder, "documents"), tokenizer("byte_bpe_50k.json"), tokenizer("piece_bpe_32k.model"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The five embeddings nearest to every fiftieth one."""
     return neighbours.nearest(read_table(spark, folder, "embeddings"), F.col("vec_id") % 50 == 0)

@@ -10,7 +10,6 @@ part is a group followed token by token, which gives the next shift.
 from __future__ import annotations
 
 import hashlib
-import os
 from collections.abc import Iterator
 from functools import cache
 
@@ -147,6 +146,8 @@ _COUNTED = "n_a long, n_b long, n_groups long, n_links long, n_best long, count_
 def _together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Parts of the batches, each with texts of about ``_TOGETHER`` characters."""
     for batch in batches:
+        if not batch.num_rows:
+            continue
         sizes = np.array([len(t or "") for t in batch.column("text").to_pylist()], np.int64)
         cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // _TOGETHER)) + 1
         for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
@@ -180,9 +181,8 @@ def alignments(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
                     block, held = block + 1, 0
             long, longs = pa.int64(), pa.list_(pa.int64())
             columns = [pa.array(c, t) for c, t in zip(zip(*rows), (long, long, long, long, long, pa.string(), longs, longs))]
-            if rows:
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=[
-                    "doc_id", "block", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], names=[
+                "doc_id", "block", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "pairs", "times"])
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: tuple[np.ndarray, ...] = ()
