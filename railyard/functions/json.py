@@ -6,9 +6,14 @@ parsed as the first field of an object with a second one behind it: only if the
 text is one whole value does the parser reach that field.  Text that would add
 fields of its own is recognised by the object's keys.
 
+The reader writes some numbers its own way (``1.50`` as ``1.5``), so numbers
+that are not plain integers are put in quotes before it sees them.
+
 Legacy lake objects hold several arrays written back to back (``[..][..]``).
-They are split at every ``]`` followed by ``[`` that lies outside a JSON string;
-the look-ahead checks that an even number of unescaped quotes follows.
+They are split at every ``]`` followed by ``[`` that lies outside a JSON string.
+
+Both steps walk over the text once: each match starts where the last one ended
+and passes strings whole, and no pattern gives back what it has taken.
 """
 
 from __future__ import annotations
@@ -16,10 +21,14 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A run of characters that are not quotes, with backslash escapes.
-_RUN = r'[^"\\]*+(?:\\.[^"\\]*+)*+'
-# Split between two arrays, only outside strings.
-ARRAY_BOUNDARY = r"(?<=\])\s*(?=\[)(?=" + _RUN + r'(?:"' + _RUN + '"' + _RUN + r")*+$)"
+_SPACE = r"[ \t\n\r]*+"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# One array and what surrounds it: up to a ']' before a '[', or to the end.
+_ARRAY = rf'(?s)\G(?!\z)(?:[^"\]]++|{_STRING}|\](?!{_SPACE}\[))*+(?:\]|.*+)'
+# A value of digits that is no plain integer, behind everything that is none.
+_PLAIN_INTEGER = r"-?+[1-9][0-9]*+(?![.eE])|0(?![0-9.eE])"
+_OTHER_NUMBER = r"-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_BEFORE_AND_NUMBER = rf'(?s)\G((?:[^"0-9-]++|{_STRING}|{_PLAIN_INTEGER})*+)({_OTHER_NUMBER})(?={_SPACE}[,}}\]])'
 
 RECORDS_SCHEMA = "array<map<string,string>>"
 FRAME_SCHEMA = "array<struct<header:map<string,string>,body:map<string,string>>>"
@@ -31,7 +40,8 @@ _MORE_FIELDS = r'\]\s*,\s*"'
 
 def _whole_value(text: Column, schema: str) -> Column:
     """``text`` parsed as one JSON value of ``schema``; NULL if it is not exactly that."""
-    wrapped = F.concat(F.lit('{"v":'), text, F.lit(',"end":1}'))
+    exact = F.when(text.rlike("[0-9][.eE]|-0"), F.regexp_replace(text, _BEFORE_AND_NUMBER, '$1"$2"')).otherwise(text)
+    wrapped = F.concat(F.lit('{"v":'), exact, F.lit(',"end":1}'))
     parsed = F.from_json(wrapped, f"struct<v:{schema},end:int>", _STRICT)
     alone = F.when(text.rlike(_MORE_FIELDS), F.json_object_keys(wrapped) == F.array(F.lit("v"), F.lit("end"))).otherwise(F.lit(True))
     # Passed through an array, the parsed value is computed once and read twice.
@@ -40,15 +50,16 @@ def _whole_value(text: Column, schema: str) -> Column:
 
 def split_arrays(content: Column) -> Column:
     """The texts of one or more JSON arrays written back to back."""
-    return F.split(content, ARRAY_BOUNDARY)
+    return F.regexp_extract_all(content, F.lit(_ARRAY), 0)
 
 
 def parse_record_array(text: Column) -> Column:
     """A JSON array of objects as ``array<map<string,string>>`` (NULL when the
     text is not a JSON array; a null element stays a NULL entry).
 
-    Values are kept as text: numbers as their digits, nested values as JSON,
-    JSON null as a NULL entry (so a missing key and a null value differ).
+    Values are kept as text: numbers as they are written, nested values as JSON
+    (with numbers other than plain integers in quotes), JSON null as a NULL
+    entry (so a missing key and a null value differ).
     """
     return _whole_value(text, RECORDS_SCHEMA)
 

@@ -17,12 +17,20 @@ LONDON = ZoneInfo("Europe/London")
 INT64 = (-(2**63), 2**63 - 1)
 
 
+def _integer(literal):
+    """Plain integers as numbers; any other number stays as it is written."""
+    return literal if literal == "-0" else int(literal)
+
+
+DECODER = json.JSONDecoder(parse_float=str, parse_int=_integer)
+
+
 def as_text(v):
     if v is None or isinstance(v, str):
         return v
     if isinstance(v, bool):
         return "true" if v else "false"
-    if isinstance(v, (int, float)):
+    if isinstance(v, int):
         return str(v)
     return json.dumps(v, separators=(",", ":"))
 
@@ -41,7 +49,7 @@ def parse_int(text, spaces):
 
 def frame_messages(payload):
     try:
-        v = json.loads(payload)
+        v = DECODER.decode(payload)
     except (ValueError, TypeError):
         return None
     if not isinstance(v, list) or any(not isinstance(m, dict) for m in v):
@@ -99,7 +107,6 @@ def lake_records(content):
     """Records of one or more JSON arrays written back to back, or None."""
     if content is None:
         return None
-    dec = json.JSONDecoder()
     i, n, records, arrays = 0, len(content), [], 0
     while True:
         while i < n and content[i] in " \t\n\r":
@@ -107,7 +114,7 @@ def lake_records(content):
         if i >= n:
             break
         try:
-            v, i = dec.raw_decode(content, i)
+            v, i = DECODER.raw_decode(content, i)
         except ValueError:
             return None
         if not isinstance(v, list) or any(not isinstance(r, dict) for r in v):
