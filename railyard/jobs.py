@@ -146,7 +146,7 @@ def record_count(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     """A two-row preview of the enriched table."""
-    return reports.preview_rows(_dim(spark, folder), n=2)
+    return enrich.preview_rows(_movements(spark, folder), _lookups(spark, folder), n=2)
 
 
 def late_minutes_by_operator(spark: SparkSession, folder: str) -> DataFrame:

@@ -35,7 +35,7 @@ typed AS (
   FROM staged),
 locs AS (
   SELECT description,
-    CASE WHEN regexp_matches(stannox, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(stannox) AS BIGINT) END AS code
+    CASE WHEN regexp_matches(stannox, '^[+-]?[0-9]+$') THEN TRY_CAST(stannox AS BIGINT) END AS code
   FROM rail_loc_code),
 dim AS (
   SELECT t.*, o.description AS original_loc, l.description AS loc,

@@ -8,19 +8,22 @@ partitions, and adaptive execution splits those of a dominant code.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from railyard.operators.staging import (
     dedup_movements,
-    stg_rail_loc_code,
+    location_codes,
     stg_stanox_location,
     stg_toc,
     type_movements,
 )
-from railyard.schema import MOVEMENT_FIELDS, UNMAPPED_COMPANY
+from railyard.schema import DEDUP_KEYS, MOVEMENT_FIELDS, UNMAPPED_COMPANY
 
 
 @dataclass(frozen=True)
@@ -34,13 +37,14 @@ class Lookups:
     @classmethod
     def stage(cls, toc: DataFrame, rail_loc_code: DataFrame, ukrail_locations: DataFrame,
               one_row_per_code: bool = False) -> "Lookups":
-        """Stage the three lookups, with ``one_row_per_code`` without repeated codes."""
-        locations = stg_rail_loc_code(rail_loc_code).select(
-            F.col("stannox").alias("code"), "description").filter(F.col("code").isNotNull())
+        """Stage the three lookups, with ``one_row_per_code`` without repeated codes.
+        Numbers may be text, as seed files have them."""
+        locations = location_codes(rail_loc_code).filter(F.col("code").isNotNull())
         operators = stg_toc(toc).select(
-            F.col("toc").cast("long").alias("code"), "company_name").filter(F.col("code").isNotNull())
+            F.col("toc").try_cast("long").alias("code"), "company_name").filter(F.col("code").isNotNull())
         coordinates = stg_stanox_location(ukrail_locations).select(
-            F.col("stanox").cast("long").alias("code"), "latitude", "longitude").filter(F.col("code").isNotNull())
+            F.col("stanox").try_cast("long").alias("code"), F.col("latitude").try_cast("double").alias("latitude"),
+            F.col("longitude").try_cast("double").alias("longitude")).filter(F.col("code").isNotNull())
         if one_row_per_code:
             locations = _one_row_per_code(locations)
             operators = _one_row_per_code(operators)
@@ -65,8 +69,8 @@ def _has_code(code: F.Column, lookup: str) -> F.Column:
     return (code == found) & (F.coalesce(code, F.xxhash64("t.train_id", "t.planned_timestamp")) == found)
 
 
-def enrich(typed: DataFrame, lookups: Lookups) -> DataFrame:
-    """Left-join typed movements to the three lookups.
+def enrich(typed: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
+    """Left-join typed movements to the three lookups; further columns to ``keep`` come last.
 
     Duplicate lookup codes multiply rows, unmatched rows keep NULLs.  Code 0
     of an operator or an original location means that there is none.
@@ -90,6 +94,7 @@ def enrich(typed: DataFrame, lookups: Lookups) -> DataFrame:
         F.coalesce(F.col("op.company_name"), F.lit(UNMAPPED_COMPANY)).alias("company_name"),
         F.col("coord.latitude").alias("latitude"),
         F.col("coord.longitude").alias("longitude"),
+        *[F.col(f"t.{c}") for c in keep],
     )
 
 
@@ -98,6 +103,22 @@ def dim_movements(movements: DataFrame, lookups: Lookups) -> DataFrame:
     return enrich(type_movements(dedup_movements(movements)), lookups)
 
 
+def preview_rows(movements: DataFrame, lookups: Lookups, n: int = 2) -> DataFrame:
+    """``n`` rows of ``dim_movements`` (all, if it has fewer); which ones is open.
+
+    The first ``n`` trains and planned times are looked up one by one, which
+    ends in the first rows read, and only their movements are staged and joined.
+    """
+    left, chosen = movements.select(*DEDUP_KEYS), F.lit(False)
+    for _ in range(n):
+        key = left.where(~chosen).first()
+        if key is None:
+            break
+        same = [F.col(k).eqNullSafe(F.lit(key[k])) for k in DEDUP_KEYS]
+        chosen = chosen | reduce(and_, same)
+    return dim_movements(movements.where(chosen), lookups).limit(n)
+
+
 def unmatched_codes(staged: DataFrame, lookups: Lookups) -> DataFrame:
     """Codes of staged movements that a lookup cannot match, with row counts.
 
@@ -135,7 +156,7 @@ def lookup_key_conflicts(toc: DataFrame, rail_loc_code: DataFrame, ukrail_locati
     """Lookup codes held by more than one row of their lookup."""
     parts = [
         stg_toc(toc).select(F.lit("toc").alias("lookup"), F.col("toc").cast("long").alias("code")),
-        stg_rail_loc_code(rail_loc_code).select(F.lit("rail_loc_code").alias("lookup"), F.col("stannox").alias("code")),
+        location_codes(rail_loc_code).select(F.lit("rail_loc_code").alias("lookup"), "code"),
         stg_stanox_location(ukrail_locations).select(F.lit("ukrail_locations").alias("lookup"),
                                                      F.col("stanox").cast("long").alias("code")),
     ]

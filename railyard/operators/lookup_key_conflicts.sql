@@ -1,7 +1,7 @@
 -- Lookup codes held by more than one row of their lookup.
 WITH locs AS (
   SELECT description,
-    CASE WHEN regexp_matches(stannox, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(stannox) AS BIGINT) END AS code
+    CASE WHEN regexp_matches(stannox, '^[+-]?[0-9]+$') THEN TRY_CAST(stannox AS BIGINT) END AS code
   FROM rail_loc_code),
 codes AS (
   SELECT 'toc' AS lookup, toc AS code FROM toc

@@ -2,7 +2,7 @@
 WITH names AS (SELECT toc AS code, min(company_name) AS company_name FROM toc GROUP BY toc),
 places AS (
   SELECT code AS place, min(description) AS loc FROM (
-    SELECT description, CASE WHEN regexp_matches(stannox, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(stannox) AS BIGINT) END AS code
+    SELECT description, CASE WHEN regexp_matches(stannox, '^[+-]?[0-9]+$') THEN TRY_CAST(stannox AS BIGINT) END AS code
     FROM rail_loc_code)
   GROUP BY code),
 per_loc AS (

@@ -7,7 +7,7 @@ then applies windows, which therefore run over a few hundred aggregated rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from railyard.functions.time import london_wall_time, utc_date, utc_day_label
@@ -45,14 +45,22 @@ def sorted_status_counts(dim: DataFrame) -> DataFrame:
 
 def partition_counts(dim: DataFrame) -> DataFrame:
     """Rows per operator and status (NULL status its own group) and per operator."""
-    pairs = dim.groupBy(COMPANY, STATUS).agg(F.count(F.lit(1)).alias("pair_rows"))
+    return _pair_counts(dim, F.count(F.lit(1)))
+
+
+def _pair_counts(dim: DataFrame, rows: Column) -> DataFrame:
+    pairs = dim.groupBy(COMPANY, STATUS).agg(rows.alias("pair_rows"))
     return pairs.withColumn("company_rows", F.sum("pair_rows").over(Window.partitionBy(COMPANY)).cast("long"))
 
 
 def daily_delays(dim: DataFrame) -> DataFrame:
     """Share of each operator's rows per status, from 0 to 1 (row-weighted)."""
-    counts = partition_counts(dim)
-    return counts.select(
+    return shares(dim, F.count(F.lit(1)))
+
+
+def shares(dim: DataFrame, rows: Column) -> DataFrame:
+    """``daily_delays``, the aggregate ``rows`` counting the movements."""
+    return _pair_counts(dim, rows).select(
         (F.col("pair_rows") / F.col("company_rows")).alias("percentage_of_variation"), STATUS, COMPANY)
 
 
@@ -108,11 +116,6 @@ def record_count(dim: DataFrame) -> DataFrame:
     return dim.agg(F.count(F.lit(1)).alias("records"))
 
 
-def preview_rows(dim: DataFrame, n: int = 2) -> DataFrame:
-    """A few rows of the enriched table (which rows is not defined)."""
-    return dim.limit(n)
-
-
 def late_minutes_by_operator(dim: DataFrame) -> DataFrame:
     """Per operator, its movements exactly 'LATE' and their mean and greatest
     minutes behind schedule (``timetable_variation``; NULL minutes are left out)."""

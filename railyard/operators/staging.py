@@ -81,6 +81,13 @@ def stg_rail_loc_code(rail_loc_code: DataFrame) -> DataFrame:
     )
 
 
+def location_codes(rail_loc_code: DataFrame) -> DataFrame:
+    """``code`` and ``description`` of every location, for joins: a code with
+    white space around it names no location, although the staged table shows its number."""
+    locs = normalise_column_names(rail_loc_code)
+    return locs.select(integer_or_null(F.col("stannox").cast("string")).alias("code"), "description")
+
+
 def stg_toc(toc: DataFrame) -> DataFrame:
     """Operator lookup, names normalised; ``whitelisted`` is not filtered on."""
     return normalise_column_names(toc)

@@ -3,7 +3,7 @@ WITH staged AS (
 {stg_movements}),
 locs AS (
   SELECT description,
-    CASE WHEN regexp_matches(stannox, '^\s*[+-]?[0-9]+\s*$') THEN TRY_CAST(trim(stannox) AS BIGINT) END AS code
+    CASE WHEN regexp_matches(stannox, '^[+-]?[0-9]+$') THEN TRY_CAST(stannox AS BIGINT) END AS code
   FROM rail_loc_code)
 SELECT 'operator' AS kind, toc_id AS code, count(*) AS rows FROM staged
 WHERE toc_id IS NULL OR toc_id = 0 OR toc_id NOT IN (SELECT toc FROM toc WHERE toc IS NOT NULL) GROUP BY toc_id

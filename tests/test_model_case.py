@@ -89,3 +89,18 @@ def test_dedup_is_idempotent_and_partition_independent(case):
     twice = staging.dedup_movements(once).drop("rn")
     spread = staging.dedup_movements(movements.repartition(5)).drop("rn")
     assert sorted(once.collect()) == sorted(twice.collect()) == sorted(spread.collect())
+
+
+def test_codes_with_spaces_name_no_location(spark, case):
+    locations = spark.createDataFrame([("AAA", "T1", "ONE", " 02071"), ("BBB", "T2", "TWO", "+02042")],
+                                      "crs string, tiploc string, description string, stannox string")
+    assert [tuple(r) for r in staging.location_codes(locations).collect()] == [(None, "ONE"), (2042, "TWO")]
+    assert [r.stannox for r in staging.stg_rail_loc_code(locations).collect()] == [2071, 2042]
+
+
+@pytest.mark.parametrize("n", [0, 1, 4, 20])
+def test_preview_takes_rows_of_the_enriched_table(case, n):
+    movements, lookups = case
+    every = enrich.dim_movements(movements, lookups).collect()
+    preview = enrich.preview_rows(movements, lookups, n).collect()
+    assert len(preview) == min(n, len(every)) and all(row in every for row in preview)
