@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from railyard.operators import enrich, journeys, quality, raw, reports, staging, trends
-from railyard.plans import loads, refresh
+from railyard.operators import disruption, enrich, forecast, journeys, quality, raw, reports, staging, trends
+from railyard.plans import compact, loads, refresh
 from railyard.schema import MOVEMENT_FIELDS, TOPIC_SCHEMA, text_movement_schema
 from railyard.session import new_work_dir
 from railyard.sources import feed, lake, topic
@@ -175,9 +175,24 @@ def correction_effect(spark: SparkSession, folder: str) -> DataFrame:
     return trends.correction_effect(staging.dedup_movements(movements), movements, read_table(spark, folder, "movement_corrections"))
 
 
+def status_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What was held true of each movement from when to when, to reproduce past figures."""
+    return trends.status_history(_movements(spark, folder), read_table(spark, folder, "movement_corrections"))
+
+
+def late_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """The chance of the latest planned movements to run late, learnt from earlier ones."""
+    return forecast.late_forecast(staging.dedup_movements(_movements(spark, folder)))
+
+
 # ------------------------------------------------------------------ trains
 
 
+def knock_on_delays(spark: SparkSession, folder: str) -> DataFrame:
+    """Per pair of operators, how often a train is late right behind another late one."""
+    return disruption.knock_on_delays(staging.dedup_movements(_movements(spark, folder)))
+
+
 def train_journeys(spark: SparkSession, folder: str) -> DataFrame:
     """One row per train run with its ends, reports and final lateness, to count trains and not only reports."""
     return journeys.train_journeys(staging.dedup_movements(_movements(spark, folder)))
@@ -281,6 +296,16 @@ def feed_progress(spark: SparkSession, folder: str) -> DataFrame:
     return feed.feed_progress(_frames(spark, folder))
 
 
+def cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Cancelled trains, and whether each was reinstated or moved afterwards."""
+    return disruption.cancellations(_frames(spark, folder))
+
+
+def missing_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reports that trains announced for their next location but that never came."""
+    return disruption.missing_reports(_frames(spark, folder))
+
+
 def feed_to_topic(spark: SparkSession, folder: str) -> DataFrame:
     """Run the ingest stream over the feed frames; return the published records."""
     work = new_work_dir(spark, "feed_to_topic")
@@ -387,6 +412,11 @@ def lake_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return loads.rows_of_load(spark, state, n).select("path", "record_index", *MOVEMENT_FIELDS)
 
 
+def compact_lake(spark: SparkSession, folder: str) -> DataFrame:
+    """Compact the lake into a few files per operator and London day; return what each holds."""
+    return compact.compact_records(lake.lake_scan(_lake(spark, folder)), f"{new_work_dir(spark, 'compact_lake')}/lake")
+
+
 def lake_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Copy staged JSON objects the ledger has not seen into the lake; return the copies."""
     work = new_work_dir(spark, "lake_sync")

@@ -46,3 +46,23 @@ def correction_effect(staged: DataFrame, movements: DataFrame, corrections: Data
             .groupBy(before.alias("status_before"), after.alias("status_after")).agg(F.count("*").alias("movements"))
             .select("status_before", "status_after", (~F.col("status_before").eqNullSafe(F.col("status_after"))).alias("changed"),
                     "movements"))
+
+
+def status_history(movements: DataFrame, corrections: DataFrame) -> DataFrame:
+    """What was held true of each movement, from when to when.
+
+    A movement is a train and a planned time, both given.  The report loaded
+    last counts, marked as a correction or not; of those loaded at one time the
+    one of the latest event, then of the least other columns.  Successive
+    reports that say the same are one row; the last row, without an end, is current.
+    """
+    reports = (movements.unionByName(corrections).where("train_id is not null and planned_timestamp > 0")
+               .groupBy(*(c for c in movements.columns if c != "record_loaded_at")).agg(F.min("record_loaded_at").alias("valid_from")))
+    others = [c for c in movements.columns if c not in (*DEDUP_KEYS, "record_loaded_at", "actual_timestamp")]
+    one_time = Window.partitionBy(*DEDUP_KEYS, "valid_from").orderBy(
+        F.col("actual_timestamp").desc_nulls_last(), *(F.col(c).asc_nulls_last() for c in others))
+    in_time = Window.partitionBy(*DEDUP_KEYS).orderBy("valid_from")
+    state = F.struct("variation_status", "timetable_variation")
+    changes = (reports.withColumn("place", F.row_number().over(one_time)).where("place = 1")
+               .withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_time))).where("changed"))
+    return changes.select(*DEDUP_KEYS, "valid_from", F.lead("valid_from").over(in_time).alias("valid_to"), "variation_status", "timetable_variation")
