@@ -34,6 +34,8 @@ WINDOW_WORDS = 8
 LEAST_WORDS = 13
 #: Windows with fewer words that are no placeholders match only with the same values.
 LEAST_LITERALS = 4
+#: A question with fewer words, such as "True", is only found where it is the whole text.
+LEAST_QUESTION = 4
 _TOKEN = re.compile(r"\d+(?:[.,:/]\d+)*|[^\W\d_]+(?:['’][^\W\d_]+)*|[.!?\n]")
 _UNITS = frozenset("mm cm m km in ft yd mi g kg mg lb oz t l ml cl s ms min h hr hrs sec secs hz khz mhz ghz w kw kwh v a j kj "
                    "pa kpa bar mph kmh px kb mb gb tb eur usd gbp percent metres meters kilometres kilometers miles feet inches "
@@ -101,6 +103,8 @@ def _windows(text: str | None, codes: _Codes, lengths: list[int]):
         if not plain and not other[-1]:
             return
         for length in lengths:
+            if length < LEAST_QUESTION and words.size != length:
+                continue
             for low in range(0, words.size - length + 1, seq.PIECE):
                 upto = low + seq.PIECE + length - 1
                 at = np.arange(min(upto, words.size) - low - length + 1)
@@ -188,7 +192,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``benchmark`` has ``item_id`` and ``text``.  ``covered_words`` of the
     question's ``item_words`` are in the document, and ``changed`` tells
     whether a placeholder has another value there.  Null and empty texts match
-    nothing; ``tag`` is a hash of the document's text, which tells rows of one
+    nothing, and questions of fewer than ``LEAST_QUESTION`` words only texts of
+    just these words; ``tag`` is a hash of the document's text, which tells rows of one
     ``doc_id`` apart; repeated rows count once.
     """
     items = benchmark.select("item_id", "text", F.xxhash64("text").alias("tag")).distinct()

@@ -111,7 +111,8 @@ def _predictor(known: dict[str, np.ndarray]):
 
     def predict(text: str | None) -> tuple[str, float]:
         words = _LETTERS.findall(text.lower()) if text else ()
-        if not words or not langs:
+        # Fractions, superscripts and the like pass the pattern, but are no letters.
+        if not langs or not any(c.isalpha() for w in words for c in w):
             return UNKNOWN, 0.0
         near = np.sum(list(map(dots.__getitem__, words)), axis=0)
         best = int(near.argmax())

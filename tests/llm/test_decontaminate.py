@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 
 from railyard.llm import decontaminate
@@ -79,6 +81,41 @@ def test_copies_with_few_ordinary_words(spark):
         assert _holds(spark, question, question.replace("7", "8")) == []
 
 
+def test_very_short_questions_match_whole_texts_only(spark):
+    for question in ("True", "Paris, France"):
+        assert _holds(spark, question, f"It is {question} that many people say so.") == []
+        assert _holds(spark, question, question) == [False]
+
+
+def _holds_plainly(question, text):
+    """Whether enough of the question's words stand in the text in windows as in the question, by comparing every pair of places."""
+    q, t = ([w.strip(".?").lower() for w in s.split()] for s in (question, text))
+    size = min(decontaminate.WINDOW_WORDS, len(q))
+    enough = min(decontaminate.LEAST_WORDS, -(-len(q) * 8 // 10))
+    shifts = {}
+    for i in range(len(q) - size + 1):
+        for j in range(len(t) - size + 1):
+            if q[i:i + size] == t[j:j + size]:
+                shifts.setdefault(j - i, set()).update(range(i, i + size))
+    return any(len(covered) >= enough for covered in shifts.values())
+
+
+def test_verbatim_passages_equal_a_search_of_every_place(spark):
+    """Lower-case words only, so that no placeholder plays a part."""
+    rng = random.Random(3)
+    text = lambda n: " ".join(rng.choice(["red", "green", "blue", "old", "new", "odd"]) + rng.choice("xyz") for _ in range(n))
+    questions = [text(n) for n in (5, 9, 14, 20, 40)]
+    docs = []
+    for i in range(120):
+        words = questions[i % 5].split()
+        start = rng.randrange(len(words))
+        docs.append(" ".join([text(rng.randrange(1, 20)), *(words[start: start + rng.randrange(1, 30)] if i % 3 else words), text(5)]))
+    found = decontaminate.contaminated(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"),
+                                       spark.createDataFrame(list(enumerate(questions)), "item_id long, text string")).collect()
+    expected = {(i, k) for i, d in enumerate(docs) for k, q in enumerate(questions) if _holds_plainly(q, d)}
+    assert {(r.doc_id, r.item_id) for r in found} == expected and 30 < len(expected) < 120
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, QUESTION)], "doc_id long, text string")
     items = spark.createDataFrame([(1, QUESTION)], "item_id long, text string")

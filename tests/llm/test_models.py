@@ -10,7 +10,7 @@ import pytest
 from railyard.llm import language_id, toxicity
 from tests.conftest import data_dir
 
-ODD = [(900_001, None), (900_002, ""), (900_003, "12 -- !!"), (900_004, "x")]
+ODD = [(900_001, None), (900_002, ""), (900_003, "12 -- !!"), (900_004, "x"), (900_005, "½ ² ① ٣")]
 
 
 @pytest.fixture(scope="module")
@@ -25,7 +25,7 @@ def test_languages_of_held_out_documents(docs):
     held = rows[rows.held_out & rows.lang.notna()]
     assert len(held) > 100 and (held.lang == held.lang_pred).mean() > 0.97
     assert rows.score.between(0, 1).all()
-    assert rows.lang_pred[[900_001, 900_002, 900_003]].tolist() == ["und"] * 3 and rows.lang_pred[900_004] != "und"
+    assert rows.lang_pred[[900_001, 900_002, 900_003, 900_005]].tolist() == ["und"] * 4 and rows.lang_pred[900_004] != "und"
     kept = language_id.in_some_language(docs)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in docs.collect()} - {r.doc_id for r in kept.collect()} >= {900_001, 900_002, 900_003}
