@@ -70,7 +70,7 @@ def _has_code(code: F.Column, lookup: str) -> F.Column:
 
 
 def enrich(typed: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
-    """Left-join typed movements to the three lookups; further columns to ``keep`` come last.
+    """Left-join movements, typed or not, to the three lookups; further columns to ``keep`` come last.
 
     Duplicate lookup codes multiply rows, unmatched rows keep NULLs.  Code 0
     of an operator or an original location means that there is none.
